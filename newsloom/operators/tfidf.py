@@ -46,18 +46,23 @@ def term_counts(docs: DataFrame, group: Sequence[str], doc_col: str, tokens_col:
     return occ.groupBy(*group, doc_col, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def top_vocabulary(tf: DataFrame, group: Sequence[str], k) -> DataFrame:
+def top_vocabulary(tf: DataFrame, group: Sequence[str], k,
+                   limits: DataFrame | None = None) -> DataFrame:
     """The ``k`` terms per group with the highest total count, ties by term.
 
-    ``k`` is an int or the name of a column holding each group's own limit.
-    Returns (group, term, total, df).
+    ``k`` is an int, or the name of a column of ``limits`` (one row per group)
+    holding each group's own limit; groups missing from ``limits`` keep
+    nothing.  Returns (group, term, total, df).
     """
     group = list(group)
     stats = tf.groupBy(*group, "term").agg(F.sum("tf").alias("total"),
                                            F.count(F.lit(1)).alias("df"))
+    if limits is not None:
+        stats = stats.join(limits, group)
     w = Window.partitionBy(*group).orderBy(F.col("total").desc(), F.col("term"))
     limit = F.col(k) if isinstance(k, str) else F.lit(k)
-    return stats.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= limit).drop("_r")
+    kept = stats.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= limit).drop("_r")
+    return kept.drop(k) if isinstance(k, str) else kept
 
 
 def tfidf_scores(docs: DataFrame, group: Sequence[str], doc_col: str, tokens_col: str, k,
@@ -71,9 +76,7 @@ def tfidf_scores(docs: DataFrame, group: Sequence[str], doc_col: str, tokens_col
     group = list(group)
     n_docs = docs.groupBy(*group).agg(F.count(F.lit(1)).alias("N"))
     tf = term_counts(docs, group, doc_col, tokens_col)
-    if limits is not None:
-        tf = tf.join(limits, group)
-    vocab = top_vocabulary(tf, group, k).join(n_docs, group).select(
+    vocab = top_vocabulary(tf, group, k, limits).join(n_docs, group).select(
         *group, "term",
         (F.log((F.lit(1.0) + F.col("N")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"))
     weights = tf.join(vocab, group + ["term"]).select(
