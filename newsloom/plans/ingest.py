@@ -255,11 +255,11 @@ def append_ingested(spark: SparkSession, root: str, target: str, section: str |
 # DuckDB statements for the jobs whose result is fixed
 # --------------------------------------------------------------------------
 
-_ARTICLE_FIELDS_SQL = r"""
+ARTICLE_FIELDS_SQL = r"""
 a AS (SELECT DISTINCT page_id, url, kind, section, batch_day, fetched_at, html
       FROM news_pages WHERE kind = 'article'),
 f AS (
-  SELECT page_id, section, batch_day, url, html,
+  SELECT page_id, section, batch_day, url, fetched_at, html,
     CASE WHEN regexp_matches(html, '(?s)<h2 id="headline">.*?</h2>')
       THEN regexp_replace(regexp_extract(html, '(?s)<h2 id="headline">(.*?)</h2>', 1),
                           '<[^>]*>', '', 'g') END AS title,
@@ -296,16 +296,16 @@ c AS (
   FROM p)
 """
 
-EXTRACT_ARTICLE_FIELDS_SQL = "WITH " + _ARTICLE_FIELDS_SQL + """
+EXTRACT_ARTICLE_FIELDS_SQL = "WITH " + ARTICLE_FIELDS_SQL + """
 SELECT page_id, section, batch_day, url, title, published_at, origin_url, body
 FROM c WHERE reason IS NULL
 """
 
-PAGE_FETCH_FAILURES_SQL = "WITH " + _ARTICLE_FIELDS_SQL + """
+PAGE_FETCH_FAILURES_SQL = "WITH " + ARTICLE_FIELDS_SQL + """
 SELECT page_id, section, batch_day, url, reason FROM c WHERE reason IS NOT NULL
 """
 
-ASSIGN_ARTICLE_IDS_SQL = "WITH " + _ARTICLE_FIELDS_SQL + """,
+ASSIGN_ARTICLE_IDS_SQL = "WITH " + ARTICLE_FIELDS_SQL + """,
 n AS (SELECT page_id, section, batch_day, row_number() OVER (PARTITION BY section, batch_day
         ORDER BY published_at DESC, url ASC) AS position
       FROM c WHERE reason IS NULL)
@@ -316,7 +316,7 @@ SELECT page_id, section, batch_day,
 FROM n
 """
 
-STRIP_TITLE_TAGS_SQL = "WITH " + _ARTICLE_FIELDS_SQL + r"""
+STRIP_TITLE_TAGS_SQL = "WITH " + ARTICLE_FIELDS_SQL + r"""
 SELECT page_id, title AS raw_title,
   regexp_replace(regexp_replace(title, '(?s)\[.*\]', ''), '(?s)\s-\s.*$', '') AS title
 FROM c WHERE title IS NOT NULL
@@ -344,7 +344,7 @@ EXTRACT_REACTIONS_SQL = "WITH " + _REACTIONS_SQL + """
 SELECT section, url, likes, angry, publisher FROM re
 """
 
-RAW_ARTICLE_ROWS_SQL = "WITH " + _ARTICLE_FIELDS_SQL + "," + _REACTIONS_SQL + """
+RAW_ARTICLE_ROWS_SQL = "WITH " + ARTICLE_FIELDS_SQL + "," + _REACTIONS_SQL + """
 SELECT c.page_id, c.section, c.batch_day, c.title, c.published_at, c.origin_url,
   re.likes, re.angry, re.publisher
 FROM c LEFT JOIN re ON c.section = re.section AND c.url = re.url
