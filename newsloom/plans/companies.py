@@ -114,7 +114,7 @@ def entity_sentiment_backfill(spark: SparkSession, root: str, first_run="2024-01
                                  read_table(spark, root, COMPANIES), first_run, last_run)
 
 
-def _sentiment_sql(window_start: str, window_end: str, day: str) -> str:
+def sentiment_sql(window_start: str, window_end: str, day: str) -> str:
     return f"""
 WITH win AS (
   SELECT DISTINCT * FROM news_articles
@@ -134,8 +134,8 @@ FROM m, b WHERE n > 2 AND m IS NOT NULL
 """
 
 
-ENTITY_SENTIMENT_DAILY_SQL = _sentiment_sql("2024-03-12", "2024-03-14", "2024-03-14")
-ENTITY_SENTIMENT_WEEKLY_SQL = _sentiment_sql("2024-03-08", "2024-03-14", "2024-03-08")
+ENTITY_SENTIMENT_DAILY_SQL = sentiment_sql("2024-03-12", "2024-03-14", "2024-03-14")
+ENTITY_SENTIMENT_WEEKLY_SQL = sentiment_sql("2024-03-08", "2024-03-14", "2024-03-08")
 
 ENTITY_SENTIMENT_BACKFILL_SQL = """
 WITH runs AS (
