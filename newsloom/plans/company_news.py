@@ -19,6 +19,7 @@ from newsloom.operators.surface import recover_surface
 from newsloom.operators.tfidf import rank_terms, tfidf_scores
 from newsloom.plans.articles import PREFERRED_HOST
 from newsloom.plans.companies import DEFAULT_RUN_DATE, entity_sentiment
+from newsloom.session import materialize
 from newsloom.sources.tables import ARTICLES, COMPANIES, as_date, read_table
 
 OTHER_PICKS = 3
@@ -149,10 +150,11 @@ def entity_keyword_parts(articles: DataFrame, companies: DataFrame, run_date=DEF
         "title_u": F.upper(rewrite_substrings("title", RAW_TITLE_DELETIONS)),
         "terms_u": F.upper("title_terms")})
     support = mentions.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter("n > 2")
-    mentions = mentions.join(support.select("name"), "name", "left_semi")
+    mentions = materialize(mentions.join(support.select("name"), "name", "left_semi"))
     docs = mentions.withColumn("tokens", split_words(F.lower("terms_u")))
 
-    polar = _class_keywords(docs.filter(F.col("label").isin(1, -1)), mentions, KEYWORD_VOCABULARY)
+    polar = materialize(_class_keywords(docs.filter(F.col("label").isin(1, -1)), mentions,
+                                        KEYWORD_VOCABULARY))
     counts = polar.groupBy("name").agg(
         F.count(F.when(F.col("label") == -1, F.lit(1))).alias("n_negative"),
         F.count(F.when(F.col("label") == 1, F.lit(1))).alias("n_positive"))

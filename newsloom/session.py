@@ -70,3 +70,12 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name under the work folder for one run."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Cut a long lineage that several branches reuse: write ``df`` once to the
+    shared checkpoint folder (surviving lost executors) and read it back."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(work_dir(spark))
+    return df.checkpoint(eager=True)
