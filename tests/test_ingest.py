@@ -165,3 +165,10 @@ def test_ingest_shape(spark, sf001):
     assert len(rows) == ing.extract_article_fields(spark, sf001).count()
     assert len({(r.section, r.article_id) for r in rows}) == len(rows)
     assert all(r.body and r.news_day == r.published_at.date() for r in rows)
+
+
+def test_diamond_bullet_by_section(spark):
+    from newsloom.functions.cleaning import clean_for_section
+    df = spark.createDataFrame([("경제", "가◇나·다"), ("글로벌경제", "가◇나·다")], "s string, t string")
+    got = [r[0] for r in df.select(clean_for_section(F.col("t"), F.col("s"))).collect()]
+    assert got == ["가 나 다", "가◇나 다"]
