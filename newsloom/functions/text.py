@@ -22,7 +22,11 @@ def split_words(col: str | Column) -> Column:
 
 
 def word_ngrams(tokens: str | Column, n: int) -> Column:
-    """Adjacent token n-grams joined by one space (a list of k tokens gives k - n + 1)."""
+    """Adjacent token n-grams joined by one space (a list of k tokens gives k - n + 1).
+
+    Pass a column: the tokens are referred to inside a lambda, where an
+    expression would be evaluated once per n-gram.
+    """
     t = _c(tokens)
     if n == 1:
         return t
