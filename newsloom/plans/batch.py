@@ -107,7 +107,8 @@ def _score(spark, root, work, run_date):
     scores.write.parquet(staged)
     scores = spark.read.parquet(staged)
     write_snapshot(scores.withColumn("news_day", F.lit(day)), os.path.join(work, "snapshots"))
-    unmatched = update_by_key(spark, table_path(work, ARTICLES), scores, KEY, SCORE_COLS)
+    unmatched = update_by_key(spark, table_path(work, ARTICLES), scores, KEY, SCORE_COLS,
+                              within=F.col("news_day") == F.lit(day))
     return [("news_articles", scores.count() - unmatched, unmatched)]
 
 

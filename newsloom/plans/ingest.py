@@ -19,6 +19,8 @@ Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ from newsloom.sources.tables import ARTICLES, PAGES, STOP_WORDS, as_date, read_t
 from newsloom.sources.sinks import insert_new
 
 
+# News days either side of a batch day that can hold rows of its article keys.
+KEY_DAY_SPAN = 7
+
+
 def read_pages(spark: SparkSession, root: str, section: str | None = None,
                batch_day=None) -> DataFrame:
     """Stored pages, optionally of one section and batch day."""
@@ -245,10 +251,22 @@ def ingest_news_day(spark: SparkSession, root: str) -> DataFrame:
 def append_ingested(spark: SparkSession, root: str, target: str, section: str | None = None,
                     batch_day=None) -> dict[str, int]:
     """Ingest and append to the article table at ``target``; keys already
-    stored are skipped, so rerunning a day adds nothing."""
+    stored are skipped, so rerunning a day adds nothing.
+
+    For one batch day only the stored partitions that can hold its keys are
+    compared: an id names its batch day, and an article is published at most
+    a few days before it, so news days within a week of the batch day cover
+    every stored row of those keys.
+    """
     rows = ingest_articles(spark, root, section, batch_day)
+    near = None
+    if batch_day is not None:
+        d = as_date(batch_day)
+        near = F.col("news_day").between(F.lit(d - dt.timedelta(days=KEY_DAY_SPAN)),
+                                         F.lit(d + dt.timedelta(days=KEY_DAY_SPAN)))
     return insert_new(spark, rows, target, ["section", "article_id"],
-                      order=[F.col("stored_at"), F.col("url")], partition_by=["news_day"])
+                      order=[F.col("stored_at"), F.col("url")], partition_by=["news_day"],
+                      existing_filter=near)
 
 
 # --------------------------------------------------------------------------
