@@ -27,7 +27,7 @@ from newsloom.operators.scaling import COMPARE_PLACES
 from newsloom.plans.ingest import ARTICLE_FIELDS_SQL
 from newsloom.plans.keywords import TOP_RAW_TERMS, TOP_TERMS_RAW_COUNT_SQL
 from newsloom.plans.upkeep import APPLY_SCORE_UPDATES_SQL, KEY, SCORE_COLS, merge_scores
-from newsloom.sources.sinks import update_by_key
+from newsloom.sources.sinks import insert_new, update_by_key
 from newsloom.sources.tables import (ARTICLES, COMPANIES, PAGES, SCORE_UPDATES, read_table,
                                      table_path)
 from newsloom.streaming.runner import (StreamRun, all_logged, latest_per_key, log_batch,
@@ -130,6 +130,8 @@ def stream_article_dedupe(spark: SparkSession, root: str) -> DataFrame:
 
 def start_daily_volume(spark: SparkSession, root: str, run: StreamRun,
                        max_files: int | None = None, late_days: int = LATE_DAYS) -> None:
+    """Running counts per (section, news day); after each micro-batch, days
+    that became final are appended once to the ``final`` table (keyed)."""
     rows = exact_once(_articles_stream(spark, root, max_files))
     deadline = F.to_timestamp_ntz(F.date_add("news_day", late_days + 1))
     flagged = rows.select("section", "news_day", "stored_at",
@@ -138,7 +140,14 @@ def start_daily_volume(spark: SparkSession, root: str, run: StreamRun,
         F.count(F.when(F.col("on_time"), 1)).alias("n_articles"),
         F.count(F.when(~F.col("on_time"), 1)).alias("n_dropped"),
         F.max("stored_at").alias("last_stored"))
-    run_available(counts, _to_log(run, "counts"), run.checkpoint)
+    log, final = run.log("counts"), run.log("final")
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        log_batch(df, log, batch_id)
+        done = final_days(df.sparkSession, run, late_days)
+        insert_new(df.sparkSession, done, final, ["section", "news_day"])
+
+    run_available(counts, handle, run.checkpoint)
 
 
 def daily_volume_result(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -149,17 +158,23 @@ def daily_volume_result(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 
 def final_days(spark: SparkSession, run: StreamRun, late_days: int = LATE_DAYS) -> DataFrame:
-    """Days whose count can no longer change: the newest stored row seen so
-    far is at or past the day's deadline."""
+    """Days whose on-time count can no longer change: the newest stored row
+    seen so far is at or past the day's deadline (stored_at is arrival time)."""
     out = latest_per_key(spark, run.log("counts"), ["section", "news_day"],
                          "section string, news_day date, n_articles bigint, n_dropped bigint, "
                          "last_stored timestamp_ntz")
     newest = out.agg(F.max("last_stored").alias("_newest"))
     deadline = F.to_timestamp_ntz(F.date_add("news_day", late_days + 1))
-    return (out.crossJoin(newest).filter(F.col("_newest") >= deadline)
+    return (out.crossJoin(F.broadcast(newest)).filter(F.col("_newest") >= deadline)
             .select("section", "news_day", "n_articles"))
 
 
+def emitted_days(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Days emitted as final, each once, with the count they were emitted with."""
+    return all_logged(spark, run.log("final"),
+                      "section string, news_day date, n_articles bigint")
+
+
 def stream_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     """Articles per section and day counted as they arrive; rows stored more
     than two days after their day ends are reported as dropped."""

@@ -79,6 +79,13 @@ def test_restarts_keep_results_whole(spark, sf001, arriving):
     assert_same(sj.daily_volume_result(spark, runs["volume"]), sf001, sj.STREAM_DAILY_VOLUME_SQL)
     final = sj.final_days(spark, runs["volume"]).collect()
     assert final and all(r.n_articles >= 0 for r in final)
+    # Each final day was emitted once, with its final on-time count.
+    emitted = sj.emitted_days(spark, runs["volume"]).collect()
+    keys = [(r.section, r.news_day) for r in emitted]
+    assert len(keys) == len(set(keys)) == len(final)
+    want = {(r.section, r.news_day): r.n_articles
+            for r in sj.daily_volume_result(spark, runs["volume"]).collect()}
+    assert all(want[(r.section, r.news_day)] == r.n_articles for r in emitted)
 
 
 def test_score_merge_upserts_target(spark, sf001, arriving):
