@@ -35,6 +35,24 @@ from newsloom.sources.sinks import insert_new
 KEY_DAY_SPAN = 7
 
 
+def batch_day_of(article_id):
+    """The batch day an article id names (its first six characters, yyMMdd);
+    null when they are not a date."""
+    return F.try_to_timestamp(F.substring(article_id, 1, 6), F.lit("yyMMdd")).cast("date")
+
+
+def news_days_near_keys(keys: DataFrame):
+    """A news_day predicate covering every stored row of the article ids in
+    ``keys`` (their batch days, widened by ``KEY_DAY_SPAN``), or None when
+    ``keys`` is empty.  Two scalars reach the driver."""
+    lo, hi = keys.agg(F.min(batch_day_of(F.col("article_id"))),
+                      F.max(batch_day_of(F.col("article_id")))).first()
+    if lo is None:
+        return None
+    span = dt.timedelta(days=KEY_DAY_SPAN)
+    return F.col("news_day").between(F.lit(lo - span), F.lit(hi + span))
+
+
 def read_pages(spark: SparkSession, root: str, section: str | None = None,
                batch_day=None) -> DataFrame:
     """Stored pages, optionally of one section and batch day."""

@@ -24,7 +24,7 @@ from newsloom.operators import pages as pg
 from newsloom.operators.entities import company_names, match_entities
 from newsloom.operators.rows import FP, pick_per_key, with_fingerprint
 from newsloom.operators.scaling import COMPARE_PLACES
-from newsloom.plans.ingest import ARTICLE_FIELDS_SQL
+from newsloom.plans.ingest import ARTICLE_FIELDS_SQL, news_days_near_keys
 from newsloom.plans.keywords import TOP_RAW_TERMS, TOP_TERMS_RAW_COUNT_SQL
 from newsloom.plans.upkeep import APPLY_SCORE_UPDATES_SQL, KEY, SCORE_COLS, merge_scores
 from newsloom.sources.sinks import insert_new, update_by_key
@@ -277,7 +277,10 @@ def start_score_merge(spark: SparkSession, root: str, run: StreamRun,
         log_batch(df, log, batch_id)
         if target is not None:
             changed = df.sparkSession.read.parquet(log).filter(F.col("_batch") == batch_id)
-            update_by_key(df.sparkSession, target, changed.drop("_batch"), KEY, SCORE_COLS)
+            near = news_days_near_keys(changed)
+            if near is not None:
+                update_by_key(df.sparkSession, target, changed.drop("_batch"), KEY, SCORE_COLS,
+                              within=near)
 
     run_available(flat, handle, run.checkpoint)
 
