@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import split_words
-from newsloom.operators.rows import fits_broadcast
+from newsloom.session import materialize
 
 # Punctuation that separates a keyword from what surrounds it in a headline.
 SURFACE_PUNCTUATION = "=+,#$%&'()*-./\"“”‘’▶▲●◆■◀?:^@※~!』\\|[]<>`…》☞△·‥ㆍ"
@@ -35,10 +35,6 @@ def surface_of(title: Column, term: Column) -> Column:
     return F.try_element_at(F.filter(pieces, lambda p: p.contains(term)), F.lit(1))
 
 
-# Keyword rows (groups x vocabulary) up to which the keyword list is broadcast.
-KEYWORD_BROADCAST_LIMIT = 1_000_000
-
-
 def recover_surface(keywords: DataFrame, articles: DataFrame, by: Sequence[str],
                     term_col: str = "term", terms_col: str = "title_terms",
                     title_col: str = "title", out: str = "surface") -> DataFrame:
@@ -51,9 +47,10 @@ def recover_surface(keywords: DataFrame, articles: DataFrame, by: Sequence[str],
     article_id) descending).
     """
     by = list(by)
+    keywords = materialize(keywords)
     kw = keywords.select(*by, F.col(term_col).alias("_term")).distinct()
-    if fits_broadcast(kw, KEYWORD_BROADCAST_LIMIT):
-        kw = F.broadcast(kw)
+    # The keyword list is computed, so the join is left to adaptive execution:
+    # it broadcasts the list only after measuring its materialized size.
     cand = articles.join(kw, by).filter(F.col(terms_col).contains(F.col("_term")))
     newest = cand.groupBy(*by, "_term").agg(F.max_by(
         F.col(title_col), F.struct("published_at", "section", "article_id")).alias("_title"))
