@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings that every job relies on: naive timestamps are compared in UTC,
@@ -74,8 +75,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def materialize(df):
     """Cut a long lineage that several branches reuse: write ``df`` once to the
-    shared checkpoint folder (surviving lost executors) and read it back."""
+    shared checkpoint folder (surviving lost executors) and read it back.
+
+    The rows are persisted while the checkpoint is written, so they are
+    computed once rather than once for the count and again for the write.
+    """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(work_dir(spark))
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
