@@ -24,16 +24,20 @@ def split_words(col: str | Column) -> Column:
 def word_ngrams(tokens: str | Column, n: int) -> Column:
     """Adjacent token n-grams joined by one space (a list of k tokens gives k - n + 1).
 
-    Pass a column: the tokens are referred to inside a lambda, where an
-    expression would be evaluated once per n-gram.
+    The n-grams are built by zipping the list with itself shifted by 1..n-1,
+    so each token is visited n times in all rather than once per n-gram
+    slice.  Pass a column: the tokens are referred to n times.
     """
     t = _c(tokens)
     if n == 1:
         return t
     count = F.size(t) - F.lit(n - 1)
-    return F.when(count > 0, F.transform(
-        F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
-        lambda i: F.array_join(F.slice(t, i, n), " "))).otherwise(F.array().cast("array<string>"))
+    length = F.greatest(count, F.lit(1))
+    grams = F.slice(t, 1, length)
+    for shift in range(1, n):
+        grams = F.zip_with(grams, F.slice(t, shift + 1, length),
+                           lambda a, b: F.concat_ws(" ", a, b))
+    return F.when(count > 0, grams).otherwise(F.array().cast("array<string>"))
 
 
 def rewrite_substrings(col: str | Column, pairs: Sequence[tuple[str, str]]) -> Column:
