@@ -74,6 +74,10 @@ def tfidf_scores(docs: DataFrame, group: Sequence[str], doc_col: str, tokens_col
     Returns (group..., term, score).
     """
     group = list(group)
+    # Documents are spread by (group, document) once; the per-document term
+    # counts and norms then stay inside their partitions, so no token-level
+    # rows are shuffled for them.
+    docs = docs.repartition(*group, doc_col)
     n_docs = docs.groupBy(*group).agg(F.count(F.lit(1)).alias("N"))
     tf = term_counts(docs, group, doc_col, tokens_col)
     vocab = top_vocabulary(tf, group, k, limits).join(n_docs, group).select(
