@@ -30,10 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.plans import companies, company_news, ingest, scoring, themes
-from newsloom.plans.upkeep import KEY, SCORE_COLS
 from newsloom.session import scratch_path
-from newsloom.sources.sinks import insert_new, read_if_exists, update_by_key
-from newsloom.sources.snapshots import write_snapshot
+from newsloom.sources.sinks import insert_new, read_if_exists
 from newsloom.sources.tables import (ARTICLES, COMPANIES, ESG_TERMS, FUND_PRODUCTS,
                                      SEED_LEXICON, STOP_WORDS, WORD_VECTORS, as_date, day_range,
                                      read_table, table_path)
@@ -102,14 +100,9 @@ def _ingest(spark, root, work, run_date):
 
 def _score(spark, root, work, run_date):
     day = as_date(run_date) - dt.timedelta(days=1)
-    scores = scoring.score_articles_day(spark, work, run_date)
-    staged = scratch_path(spark, "scores")
-    scores.write.parquet(staged)
-    scores = spark.read.parquet(staged)
-    write_snapshot(scores.withColumn("news_day", F.lit(day)), os.path.join(work, "snapshots"))
-    unmatched = update_by_key(spark, table_path(work, ARTICLES), scores, KEY, SCORE_COLS,
-                              within=F.col("news_day") == F.lit(day))
-    return [("news_articles", scores.count() - unmatched, unmatched)]
+    res = scoring.publish_day_scores(spark, scoring.score_articles_day(spark, work, run_date), day,
+                                     table_path(work, ARTICLES), os.path.join(work, "snapshots"))
+    return [("news_articles", res["matched"], res["unmatched"])]
 
 
 def _companies(spark, root, work, run_date):

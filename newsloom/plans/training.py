@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.text import split_words
 from newsloom.operators import sentiment as S
+from newsloom.plans import scoring
 from newsloom.session import scratch_path
 from newsloom.sources.tables import ARTICLES, SEED_LEXICON, WORD_VECTORS, as_date, read_table
 
@@ -163,6 +164,18 @@ def score_with_training(spark: SparkSession, articles: DataFrame, lexicon: DataF
     return scored.select(*KEY, *S.SCORE_OUTPUT)
 
 
+def run_trained_scoring(spark: SparkSession, articles_table: str, lexicon: DataFrame,
+                        vectors_base: str, snapshots: str, run_date=DEFAULT_RUN_DATE,
+                        **settings) -> dict[str, int]:
+    """The daily scoring job with its writes: train and keep the day's
+    vectors under ``vectors_base``, score the day, write the dated snapshot
+    and rewrite the score columns of the article table (by key)."""
+    articles = spark.read.parquet(articles_table)
+    scores = score_with_training(spark, articles, lexicon, run_date, vectors_base, **settings)
+    return scoring.publish_day_scores(spark, scores, data_day(run_date), articles_table,
+                                      snapshots)
+
+
 def score_articles_trained(spark: SparkSession, root: str,
                            run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """The full daily scoring job: train the day's vectors, then score with them."""

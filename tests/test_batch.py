@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from newsloom.plans import batch
 from newsloom.session import scratch_path

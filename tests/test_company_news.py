@@ -1,7 +1,6 @@
 """Company article picks (against DuckDB) and company keywords (by their laws)."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from newsloom.plans import company_news as cn
 from tests.oracle import assert_same

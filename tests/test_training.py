@@ -80,3 +80,25 @@ def test_trained_scoring_laws(spark, sf001):
         assert r.pos_sum >= 0 >= r.neg_sum
         assert (r.pos_mean is None) == (r.pos_sum == 0)
         assert (r.neg_mean is None) == (r.neg_sum == 0)
+
+
+def test_trained_scoring_writes(spark, sf001):
+    import os
+    from newsloom.session import scratch_path
+    base = scratch_path(spark, "trained-run")
+    table = os.path.join(base, "articles")
+    spark.read.parquet(os.path.join(sf001, "news_articles.parquet")).write \
+        .partitionBy("news_day").parquet(table)
+    lexicon = spark.read.parquet(os.path.join(sf001, "seed_lexicon.parquet"))
+    res = tr.run_trained_scoring(spark, table, lexicon, os.path.join(base, "vectors"),
+                                 os.path.join(base, "snapshots"), "2024-03-15")
+    assert res["unmatched"] == 0 and res["matched"] > 0
+    day = dt.date(2024, 3, 14)
+    vecs = spark.read.parquet(os.path.join(base, "vectors"))
+    assert vecs.filter(F.col("day") == F.lit(day)).count() > 0
+    after = spark.read.parquet(table)
+    assert after.count() == spark.read.parquet(os.path.join(sf001, "news_articles.parquet")).count()
+    scored = after.filter((F.col("news_day") == F.lit(day)) & (F.col("body") != "blank"))
+    for r in scored.collect():
+        if r.score is not None:
+            assert r.label == (1 if r.score >= 0.15 else -1 if r.score <= -0.05 else 0)
