@@ -60,7 +60,15 @@ def training_documents(articles: DataFrame, day) -> DataFrame:
 def train_vectors(docs: DataFrame, dim: int = DIMENSIONS, window: int = WINDOW,
                   min_count: int = MIN_COUNT, epochs: int = EPOCHS, num_partitions: int = 4,
                   seed: int | None = None) -> DataFrame:
-    """(word, vector array<double>) for every word seen at least ``min_count`` times."""
+    """(word, vector array<double>) for every word seen at least ``min_count`` times.
+
+    A day where no word reaches ``min_count`` has an empty vocabulary and
+    gives no rows (Word2Vec itself refuses to fit on it).
+    """
+    frequent = (docs.select(F.explode("tokens").alias("_w")).groupBy("_w").count()
+                .filter(F.col("count") >= min_count).limit(1).count())
+    if frequent == 0:
+        return docs.sparkSession.createDataFrame([], "word string, vector array<double>")
     w2v = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, maxIter=epochs,
                    numPartitions=num_partitions, inputCol="tokens", outputCol="_v")
     if seed is not None:
@@ -83,8 +91,8 @@ def train_day(spark: SparkSession, articles: DataFrame, run_date=DEFAULT_RUN_DAT
     day = data_day(run_date)
     base = base or scratch_path(spark, "vectors")
     save_vectors(train_vectors(training_documents(articles, day), **settings), base, day)
-    return (spark.read.parquet(base).filter(F.col("day") == F.lit(day))
-            .select("day", "word", "vector"))
+    saved = spark.read.schema("word string, vector array<double>, day date").parquet(base)
+    return saved.filter(F.col("day") == F.lit(day)).select("day", "word", "vector")
 
 
 def train_word_vectors(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:

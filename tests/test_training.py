@@ -102,3 +102,9 @@ def test_trained_scoring_writes(spark, sf001):
     for r in scored.collect():
         if r.score is not None:
             assert r.label == (1 if r.score >= 0.15 else -1 if r.score <= -0.05 else 0)
+
+
+def test_day_without_frequent_words_gives_no_vectors(spark):
+    # Made-up corpus where no word reaches the minimum count of five.
+    df = spark.createDataFrame([(["a", "b", "c"],), (["a", "d"],)], "tokens array<string>")
+    assert tr.train_vectors(df).count() == 0
