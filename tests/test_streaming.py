@@ -60,7 +60,8 @@ def arriving(sf001):
 
 def test_restarts_keep_results_whole(spark, sf001, arriving):
     root, arts, ups = arriving
-    runs = {name: StreamRun(spark, name) for name in ("terms", "dedupe", "merge", "volume")}
+    runs = {name: StreamRun(spark, name)
+            for name in ("terms", "dedupe", "merge", "volume", "mentions", "alerts")}
     for i in range(3):
         _arrive(root, "news_articles", arts[i], i)
         _arrive(root, "score_updates", ups[i], i)
@@ -69,6 +70,8 @@ def test_restarts_keep_results_whole(spark, sf001, arriving):
         sj.start_article_dedupe(spark, root, runs["dedupe"], max_files=1)
         sj.start_score_merge(spark, root, runs["merge"], max_files=1)
         sj.start_daily_volume(spark, root, runs["volume"], max_files=1)
+        sj.start_entity_mentions(spark, root, runs["mentions"], max_files=1)
+        sj.start_sentiment_alerts(spark, root, runs["alerts"], max_files=1)
     # A rerun with nothing new changes nothing.
     sj.start_top_terms(spark, root, runs["terms"])
     assert_same(sj.top_terms_result(spark, runs["terms"]), sf001, sj.STREAM_TOP_TERMS_SQL)
@@ -77,6 +80,10 @@ def test_restarts_keep_results_whole(spark, sf001, arriving):
     assert_same(sj.score_merge_result(spark, sf001, runs["merge"]), sf001,
                 sj.STREAM_SCORE_MERGE_SQL)
     assert_same(sj.daily_volume_result(spark, runs["volume"]), sf001, sj.STREAM_DAILY_VOLUME_SQL)
+    assert_same(sj.entity_mentions_result(spark, runs["mentions"]), sf001,
+                sj.STREAM_ENTITY_MENTIONS_SQL)
+    assert_same(sj.sentiment_alerts_result(spark, runs["alerts"]), sf001,
+                sj.STREAM_SENTIMENT_ALERTS_SQL)
     final = sj.final_days(spark, runs["volume"]).collect()
     assert final and all(r.n_articles >= 0 for r in final)
     # Each final day was emitted once, with its final on-time count.
