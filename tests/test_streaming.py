@@ -108,3 +108,15 @@ def test_score_merge_upserts_target(spark, sf001, arriving):
         "article_id", "section", "stored_at", "pos_mean", "neg_mean", "pos_sum", "neg_sum",
         "label", "score")
     assert_same(got, sf001, sj.STREAM_SCORE_MERGE_SQL)
+
+
+def test_page_extraction_across_restarts(spark, sf001):
+    from newsloom.plans.ingest import PAGE_FETCH_FAILURES_SQL
+    root = tempfile.mkdtemp(prefix="newsloom-pages-")
+    staged = _split_table(sf001, root, "news_pages", "fetched_at", 3)
+    run = StreamRun(spark, "pages")
+    for i in range(3):
+        _arrive(root, "news_pages", staged[i], i)
+        sj.start_page_extraction(spark, root, run, max_files=1)
+    assert_same(sj.page_extraction_result(spark, run), sf001, sj.STREAM_PAGE_EXTRACTION_SQL)
+    assert_same(sj.page_quarantine(spark, run), sf001, PAGE_FETCH_FAILURES_SQL)
