@@ -1,4 +1,4 @@
-"""TF-IDF against an independent pure-Python model on generated documents."""
+"""TF-IDF and article scores against independent pure-Python models on generated input."""
 
 import math
 from collections import Counter
@@ -47,3 +47,41 @@ def test_tfidf_matches_model(spark, docs, k):
     assert got.keys() == want.keys()
     for key, value in want.items():
         assert math.isclose(got[key], value, rel_tol=1e-9, abs_tol=1e-9), key
+
+
+POLARITY = {"up": 0.8, "gain": 0.35, "flat": 0.0, "down": -0.6, "loss": -0.05}
+
+token_lists = st.lists(st.lists(st.sampled_from(list(POLARITY) + ["unknown"]), max_size=7),
+                       min_size=1, max_size=10)
+
+
+def score_model(tokens):
+    """Mean polarity over every token (unknown words count as 0), means and
+    sums of the positive and negative ones, rounded half to even at two
+    places, and the class of the rounded mean."""
+    def r2(x):
+        return None if x is None else float(round(x * 100)) / 100
+    ps = [POLARITY.get(t, 0.0) for t in tokens]
+    pos = [p for p in ps if p > 0]
+    neg = [p for p in ps if p < 0]
+    score = r2(sum(ps) / len(ps)) if ps else None
+    label = 0 if score is None else (1 if score >= 0.15 else -1 if score <= -0.05 else 0)
+    return (score, r2(sum(pos) / len(pos)) if pos else None, r2(sum(neg) / len(neg)) if neg else None,
+            r2(sum(pos)), r2(sum(neg)), label)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lists=token_lists)
+def test_document_scores_match_model(spark, lists):
+    from newsloom.operators.sentiment import score_documents
+    docs = spark.createDataFrame([(str(i), " ".join(t)) for i, t in enumerate(lists)],
+                                 "doc string, body_terms string")
+    pol = spark.createDataFrame(list(POLARITY.items()), "word string, polarity double")
+    vectors = pol.select("word")
+    got = {r.doc: (r.score, r.pos_mean, r.neg_mean, r.pos_sum, r.neg_sum, r.label)
+           for r in score_documents(docs, pol, vectors, ["doc"]).collect()}
+    for i, toks in enumerate(lists):
+        want = score_model(toks)
+        g = got[str(i)]
+        for a, b in zip(g, want):
+            assert (a is None and b is None) or math.isclose(a, b, abs_tol=1e-9), (toks, g, want)
