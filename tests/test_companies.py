@@ -21,3 +21,29 @@ CASES = [
 def test_matches_sql(spark, request, which, fn, sql):
     root = request.getfixturevalue(which)
     assert_same(fn(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_ngram_matching_equals_broadcast(spark, request, which):
+    from newsloom.operators.entities import company_names, match_entities
+    from newsloom.sources.tables import read_table
+    root = request.getfixturevalue(which)
+    rows = read_table(spark, root, "news_articles").select("section", "article_id", "title_terms")
+    names = company_names(read_table(spark, root, "companies")).select("name")
+    # Made-up edge names: one character, one inside another, punctuation, Latin.
+    extra = spark.createDataFrame([("전",), ("전자",), ("S&P 500",), ("A.B",), ("ETF",)], "name string")
+    names = names.unionByName(extra).distinct()
+    a = match_entities(rows, names, strategy="broadcast").collect()
+    b = match_entities(rows, names, strategy="ngram").collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_sentiment_backfill_equals_daily_runs(spark, sf001):
+    from newsloom.sources.tables import read_table
+    arts, comps = read_table(spark, sf001, "news_articles"), read_table(spark, sf001, "companies")
+    back = sorted(map(tuple, c.entity_sentiment_runs(arts, comps, "2024-02-10", "2024-02-16")
+                      .collect()))
+    daily = []
+    for d in range(10, 17):
+        daily += map(tuple, c.entity_sentiment(arts, comps, f"2024-02-{d:02d}").collect())
+    assert back == sorted(daily)
