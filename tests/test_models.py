@@ -58,16 +58,24 @@ token_lists = st.lists(st.lists(st.sampled_from(list(POLARITY) + ["unknown"]), m
 def score_model(tokens):
     """Mean polarity over every token (unknown words count as 0), means and
     sums of the positive and negative ones, rounded half to even at two
-    places, and the class of the rounded mean."""
+    places, and the class of the rounded mean.  Each value comes with a flag
+    saying whether its exact value sits on a rounding tie, where the order
+    of a floating-point sum may round it either way."""
     def r2(x):
-        return None if x is None else float(round(x * 100)) / 100
+        if x is None:
+            return None, False
+        tie = abs(abs(x * 100) % 1 - 0.5) < 1e-9
+        return float(round(x * 100)) / 100, tie
+
+    def mean(xs):
+        return math.fsum(xs) / len(xs) if xs else None
     ps = [POLARITY.get(t, 0.0) for t in tokens]
     pos = [p for p in ps if p > 0]
     neg = [p for p in ps if p < 0]
-    score = r2(sum(ps) / len(ps)) if ps else None
-    label = 0 if score is None else (1 if score >= 0.15 else -1 if score <= -0.05 else 0)
-    return (score, r2(sum(pos) / len(pos)) if pos else None, r2(sum(neg) / len(neg)) if neg else None,
-            r2(sum(pos)), r2(sum(neg)), label)
+    score = r2(mean(ps))
+    label = 0 if score[0] is None else (1 if score[0] >= 0.15 else -1 if score[0] <= -0.05 else 0)
+    return (score, r2(mean(pos)), r2(mean(neg)), r2(math.fsum(pos)), r2(math.fsum(neg)),
+            (label, score[1]))
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -83,5 +91,16 @@ def test_document_scores_match_model(spark, lists):
     for i, toks in enumerate(lists):
         want = score_model(toks)
         g = got[str(i)]
-        for a, b in zip(g, want):
-            assert (a is None and b is None) or math.isclose(a, b, abs_tol=1e-9), (toks, g, want)
+        for a, (b, tie) in zip(g[:5], want[:5]):
+            if a is None or b is None:
+                assert a is None and b is None, (toks, g, want)
+            elif tie:
+                # On an exact tie the summation order decides; both neighbours are right.
+                assert abs(a - b) <= 0.01 + 1e-9, (toks, g, want)
+            else:
+                assert math.isclose(a, b, abs_tol=1e-9), (toks, g, want)
+        score = g[0]
+        label = 0 if score is None else (1 if score >= 0.15 else -1 if score <= -0.05 else 0)
+        assert g[5] == label, (toks, g)
+        if not want[0][1]:
+            assert g[5] == want[5][0], (toks, g, want)
