@@ -7,9 +7,9 @@ are cut into so many chunks that one chunk has at most one difference, and each
 chunk is indexed once with every position left out.  That finds all pairs under
 the signature distance; links are then confirmed on the full shingle sets.
 
-Copies with equal sets are one node.  A bucket is first linked to one member, so
-a large group of copies costs one comparison per member; only members that then
-still lie in different groups are compared with each other.
+Copies with equal sets are one node.  Each member of a bucket is first compared
+with one other, so a large group of copies costs one comparison per member; only
+members that then still lie in different groups are compared with each other.
 """
 
 from __future__ import annotations
@@ -30,18 +30,50 @@ POSITIONS = 64
 MOST_ERRORS = 25
 CHUNKS = np.array_split(np.arange(POSITIONS), MOST_ERRORS // 2 + 1)
 PACKED = [f"s{i}" for i in range(POSITIONS // 8)]
-_SEEDS = mix(np.arange(1, 2 * POSITIONS + 1, dtype=np.uint64))
-_FACTORS = (_SEEDS[:POSITIONS] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-_TERMS = (_SEEDS[POSITIONS:] >> np.uint64(32)).astype(np.uint32)
+#: For texts that are close to many others: single bits of more minimum hashes.
+#: At a similarity of 0.8, 1 pair in 30,000 differs in more than MOST_BITS.
+BITS, MOST_BITS = 2048, 260
+FINE = [f"f{i}" for i in range(BITS // 64)]
 
 
-def signature(runs: np.ndarray) -> np.ndarray:
-    """One byte of the minimum of each hash function over a set of hashes."""
+def _hash_functions(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and terms of ``n`` linear hash functions on 32-bit numbers."""
+    seeds = (mix(np.arange(seed, seed + 2 * n, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
+    return seeds[:n] | np.uint32(1), seeds[n:]
+
+
+_COARSE_HASHES, _FINE_HASHES = _hash_functions(POSITIONS, 1), _hash_functions(BITS, 10_001)
+
+
+def _least(runs: np.ndarray, functions: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The minimum of each hash function over a set of hashes, its bits spread."""
     low, least = (runs >> np.uint64(32)).astype(np.uint32), None
-    for first in range(0, len(low), 4096):
-        part = (low[first:first + 4096, None] * _FACTORS + _TERMS).min(axis=0)
+    step = (1 << 19) // len(functions[0])
+    for first in range(0, len(low), step):
+        part = (low[first:first + step, None] * functions[0] + functions[1]).min(axis=0)
         least = part if least is None else np.minimum(least, part)
-    return (least * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
+    return least * np.uint32(0x9E3779B1)
+
+
+def signature(runs: np.ndarray) -> np.ndarray:
+    """One byte of the minimum of each of ``POSITIONS`` hash functions."""
+    return (_least(runs, _COARSE_HASHES) >> np.uint32(24)).astype(np.uint8)
+
+
+def with_fine_signature(rows: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """(id, one bit of each of ``BITS`` minimum hashes, packed into longs)."""
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                found = [np.packbits((_least(shingles(t.as_py(), size), _FINE_HASHES) >> np.uint32(31))
+                                     .astype(bool)) for t in batch.column("text")]
+                packed = np.concatenate(found).view(np.int64).reshape(-1, len(FINE))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id"), *[pa.array(np.ascontiguousarray(c)) for c in packed.T]],
+                    ["id", *FINE])
+
+    return texts.join(rows.select("id").distinct(), "id", "left_semi").mapInArrow(
+        bits, "id long, " + ", ".join(f"{c} long" for c in FINE))
 
 
 def signed(docs: DataFrame, id_col: str, size: int) -> DataFrame:
@@ -94,6 +126,11 @@ def errors(left: str, right: str) -> Column:
     return total
 
 
+def bit_errors(left: str, right: str) -> Column:
+    """In how many bits two fine signatures differ."""
+    return sum((F.bit_count(F.col(left + c).bitwiseXOR(F.col(right + c))) for c in FINE), F.lit(0))
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are alike by ``percent`` or more."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,11 +194,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5,
     nodes = stage(nodes, "nodes")
     signs = nodes.select("id", *PACKED)
 
-    # Buckets with more than one member, each member linked to the smallest.
+    # Buckets with more than one member.  Edited copies are often nearer to what they
+    # were made from than to each other, and that text shares the most buckets; so
+    # each member is first compared with the best connected one of its bucket.
     members = nodes.select("id", F.explode(_buckets()).alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-    shared = shared.filter("least < most").select("bucket", "least")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     members = stage(members.join(shared, "bucket"), "buckets")
+    ties = members.groupBy("id").agg(F.sum("size").alias("ties"))
+    hubs = (members.select("id", "bucket").join(ties, "id").groupBy("bucket")
+            .agg(F.max_by("id", F.struct("ties", -F.col("id"))).alias("hub")))
 
     def near(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
@@ -170,8 +211,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5,
         return (pairs.withColumn("errors", errors("a", "b"))
                 .filter(F.col("errors") <= MOST_ERRORS).select("a", "b", "errors"))
 
-    stars = near(members.filter("id != least").select(F.col("id").alias("a"),
-                                                      F.col("least").alias("b")).distinct())
+    stars = near(members.join(hubs, "bucket").filter("id != hub")
+                 .select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct())
     stars = stars.groupBy("a").agg(F.min_by("b", F.struct("errors", "b")).alias("b"))
     links = stage(confirm(stars, texts, size, percent), "confirmed")
     labels = components(links)
@@ -181,12 +222,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5,
              .select("bucket", "id", F.coalesce("label", "id").alias("label")))
     mixed = (named.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y"))
              .filter("x < y").select("bucket"))
-    named = stage(named.join(mixed, "bucket").join(signs, "id"), "mixed")
-    one = named.select("bucket", *[F.col(c).alias("a" + c) for c in ("id", "label", *PACKED)])
-    other = named.select("bucket", *[F.col(c).alias("b" + c) for c in ("id", "label", *PACKED)])
+    named = stage(named.join(mixed, "bucket"), "mixed")
+    named = stage(named.join(with_fine_signature(named, texts, size), "id"), "fine")
+    columns = ("id", "label", *FINE)
+    one = named.select("bucket", *[F.col(c).alias("a" + c) for c in columns])
+    other = named.select("bucket", *[F.col(c).alias("b" + c) for c in columns])
     rest = (one.join(other, "bucket")
             .filter((F.col("aid") > F.col("bid")) & (F.col("alabel") != F.col("blabel"))
-                    & (errors("a", "b") <= MOST_ERRORS))
+                    & (bit_errors("a", "b") <= MOST_BITS))
             .select(F.col("aid").alias("a"), F.col("bid").alias("b")).distinct())
     links = links.union(confirm(rest, texts, size, percent))
     labels = components(links)
