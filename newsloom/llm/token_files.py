@@ -80,6 +80,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_level_encoder(tokenizer)
         shared = zstandard.ZstdCompressionDict(dictionary)
+        if dictionary:
+            shared.precompute_compress(level=3)
         pack = zstandard.ZstdCompressor(level=3, dict_data=shared)
         own_store, own_base = _open_folder(folder)
         name, out, index, at = f"{uuid.uuid4().hex}.tokz", None, [], HEAD_SIZE
