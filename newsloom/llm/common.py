@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsloom.session import scratch_path
 from newsloom.sources.tables import read_table
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 18 << 20
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -67,13 +67,15 @@ def gapless_rank(df: DataFrame, keys: Sequence[str], order: Sequence[str], out:
 
 def text_slices(batch: pa.RecordBatch, column: str = "text",
                 most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Cut a batch into runs of rows with about ``most`` bytes of text each.
+    """Cut a batch into equal runs of rows with about ``most`` bytes of text at most.
 
     Bounds the memory of vectorised work; a longer single text is a slice of
     its own.  Yields the rows and their texts, null texts as empty ones.
     """
     texts = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
     ends = pc.cumulative_sum(pc.binary_length(texts).cast(pa.int64())).to_numpy(zero_copy_only=False)
+    if len(texts):
+        most = -(-ends[-1] // max(1, -(-ends[-1] // most)))
     first, base = 0, 0
     while first < len(texts):
         last = max(first + 1, int(ends.searchsorted(base + most, side="right")))

@@ -108,11 +108,12 @@ def _swaps(features: np.ndarray, groups: Sequence[Sequence[str]], owner: np.ndar
 
 
 def fit(n_texts: int, owner: np.ndarray, at: np.ndarray, toxic: np.ndarray, n_features: int,
-        swaps: list, fairness: float = 1.0, penalty: float = 1e-4, steps: int = 600) -> tuple:
+        swaps: list, fairness: float = 1.0, penalty: float = 1e-4, steps: int = 1_000) -> tuple:
     """Logistic regression on present features; ``fairness`` weighs the mean square
     of the score's changes by swaps of identity terms."""
     weights, bias = np.zeros(n_features), 0.0
     speed, drift = np.zeros(n_features), 0.0
+    step = 0.5 / max(1.0, fairness)  # a heavier penalty curves the loss more
     if swaps:
         row = np.repeat(np.arange(len(swaps)), [len(s[0]) for s in swaps])
         column, sign = (np.concatenate([s[i] for s in swaps]) for i in (0, 1))
@@ -124,7 +125,7 @@ def fit(n_texts: int, owner: np.ndarray, at: np.ndarray, toxic: np.ndarray, n_fe
             change = np.bincount(row, sign * weights[column], len(swaps)) * count / count.sum()
             slope += fairness * np.bincount(column, sign * change[row], n_features)
         speed, drift = 0.9 * speed + slope, 0.9 * drift + error.mean()
-        weights, bias = weights - 0.5 * speed, bias - 0.5 * drift
+        weights, bias = weights - step * speed, bias - step * drift
     return weights, float(bias)
 
 
