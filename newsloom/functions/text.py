@@ -66,15 +66,9 @@ def contains_any(col: str | Column, terms: Sequence[str]) -> Column:
 
 
 def strip_title_tags(col: str | Column) -> Column:
-    """Delete from the first '[' to the last ']' (when '[' precedes ']'), then
-    from the first whitespace-hyphen-whitespace to the end.  Nothing else."""
-    c = _c(col)
-    first_open = F.instr(c, "[")
-    last_close = F.length(c) - F.instr(F.reverse(c), "]") + F.lit(1)
-    has_pair = (first_open > 0) & (F.instr(c, "]") > 0) & (last_close > first_open)
-    no_brackets = F.when(has_pair, F.concat(
-        F.substring(c, F.lit(1), first_open - F.lit(1)),
-        F.substring(c, last_close + F.lit(1), F.lit(1 << 30)))).otherwise(c)
+    """Delete from the first '[' to the last ']' of its line, then from the
+    first whitespace-hyphen-whitespace to the end.  Nothing else."""
+    no_brackets = F.regexp_replace(_c(col), r"(?s)^([^\[]*)\[[^\n]*\]", "$1")
     return F.regexp_replace(no_brackets, r"(?s)\s-\s.*$", "")
 
 
@@ -85,9 +79,9 @@ def pad_code(col: str | Column, width: int = 6) -> Column:
 
 
 def parse_count(col: str | Column) -> Column:
-    """'1,234' -> 1234; empty or unparsable text -> null."""
+    """'1,234' -> 1234; empty or unparsable text, or a number too large for an int -> null."""
     c = F.replace(_c(col), F.lit(","), F.lit(""))
-    return F.when(c.rlike(r"^\s*[+-]?[0-9]{1,9}\s*$"), F.trim(c)).cast("int")
+    return F.when(c.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(c)).try_cast("int")
 
 
 # Publication stamps on article pages: 'yyyy.MM.dd. 오전|오후 h:mm', 12-hour clock.

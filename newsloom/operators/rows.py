@@ -28,8 +28,7 @@ def with_fingerprint(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     nulls = F.concat_ws("", *[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0"))
                               for c in cols])
     args = [F.col(c) for c in cols] + [nulls]
-    return df.withColumns({FP[0]: F.xxhash64(*args), FP[1]: F.hash(*args).cast("long")
-                           * F.lit(4294967296) + F.hash(F.lit("salt"), *args).cast("long")})
+    return df.withColumns({FP[0]: F.xxhash64(*args), FP[1]: F.xxhash64(F.lit("second"), *args)})
 
 
 def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
@@ -69,17 +68,6 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return out.select(*keys, *[F.col("_row")[c].alias(c) for c in cols], *(extra or {}).keys())
 
 
-def checked_broadcast(df: DataFrame, max_rows: int, what: str = "table") -> DataFrame:
-    """Broadcast hint for a side whose row count is checked against a bound.
-
-    Raises when the side is larger than the bound; callers that have a
-    shuffle-based alternative use :func:`fits_broadcast` instead.
-    """
-    if not fits_broadcast(df, max_rows):
-        raise ValueError(f"{what} has more than {max_rows} rows; too large to broadcast")
-    return F.broadcast(df)
-
-
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (stops counting early)."""
     return df.limit(max_rows + 1).count() <= max_rows

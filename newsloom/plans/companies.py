@@ -228,30 +228,33 @@ GROUP BY d.name, d.news_day
 def entity_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of companies named in the same headline.
 
-    Pairs are formed per article from its (short) list of matched names, so
+    An article stored with several headlines counts once for each pair that one
+    of them names.  Pairs come from a headline's (short) list of names, so
     the work is linear in mentions; it never pairs articles with each other.
     """
-    m = _mentions(spark, root, ["section", "article_id", "news_day"])
-    per_article = (m.groupBy("section", "article_id")
+    m = _mentions(spark, root, ["section", "article_id", "news_day", "title_terms"])
+    per_article = (m.groupBy("section", "article_id", "title_terms")
                    .agg(F.array_sort(F.collect_set("name")).alias("names"),
                         F.min("news_day").alias("day")))
     idx = F.sequence(F.lit(0), F.size("names") - 1)
     pairs = per_article.filter(F.size("names") >= 2).select(
-        "day",
+        "section", "article_id", "day",
         F.explode(F.flatten(F.transform(idx, lambda i: F.transform(
             F.slice("names", i + 2, F.size("names")),
             lambda b: F.struct(F.element_at("names", i + 1).alias("a"), b.alias("b")))))).alias("p"))
     return (pairs.groupBy(F.col("p.a").alias("name_a"), F.col("p.b").alias("name_b"))
-            .agg(F.count(F.lit(1)).alias("n_articles"), F.min("day").alias("first_day")))
+            .agg(F.count_distinct("section", "article_id").alias("n_articles"),
+                 F.min("day").alias("first_day")))
 
 
 ENTITY_COOCCURRENCE_SQL = """
 WITH rows AS (SELECT DISTINCT * FROM news_articles),
 names AS (SELECT DISTINCT name FROM companies WHERE length(name) > 0),
-m AS (SELECT DISTINCT c.name, r.section, r.article_id, r.news_day
+m AS (SELECT DISTINCT c.name, r.section, r.article_id, r.news_day, r.title_terms
       FROM rows r JOIN names c ON contains(r.title_terms, c.name))
 SELECT a.name AS name_a, b.name AS name_b,
   count(DISTINCT (a.section, a.article_id)) AS n_articles, min(least(a.news_day, b.news_day)) AS first_day
-FROM m a JOIN m b ON a.section = b.section AND a.article_id = b.article_id AND a.name < b.name
+FROM m a JOIN m b ON a.section = b.section AND a.article_id = b.article_id
+  AND a.title_terms = b.title_terms AND a.name < b.name
 GROUP BY a.name, b.name
 """

@@ -19,8 +19,6 @@ Parquet scan.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,28 +29,6 @@ from newsloom.sources.tables import ARTICLES, PAGES, STOP_WORDS, as_date, read_t
 from newsloom.sources.sinks import insert_new
 
 
-# News days either side of a batch day that can hold rows of its article keys.
-KEY_DAY_SPAN = 7
-
-
-def batch_day_of(article_id):
-    """The batch day an article id names (its first six characters, yyMMdd);
-    null when they are not a date."""
-    return F.try_to_timestamp(F.substring(article_id, 1, 6), F.lit("yyMMdd")).cast("date")
-
-
-def news_days_near_keys(keys: DataFrame):
-    """A news_day predicate covering every stored row of the article ids in
-    ``keys`` (their batch days, widened by ``KEY_DAY_SPAN``), or None when
-    ``keys`` is empty.  Two scalars reach the driver."""
-    lo, hi = keys.agg(F.min(batch_day_of(F.col("article_id"))),
-                      F.max(batch_day_of(F.col("article_id")))).first()
-    if lo is None:
-        return None
-    span = dt.timedelta(days=KEY_DAY_SPAN)
-    return F.col("news_day").between(F.lit(lo - span), F.lit(hi + span))
-
-
 def read_pages(spark: SparkSession, root: str, section: str | None = None,
                batch_day=None) -> DataFrame:
     """Stored pages, optionally of one section and batch day."""
@@ -271,20 +247,12 @@ def append_ingested(spark: SparkSession, root: str, target: str, section: str |
     """Ingest and append to the article table at ``target``; keys already
     stored are skipped, so rerunning a day adds nothing.
 
-    For one batch day only the stored partitions that can hold its keys are
-    compared: an id names its batch day, and an article is published at most
-    a few days before it, so news days within a week of the batch day cover
-    every stored row of those keys.
+    A key may be stored under any news day, so the keys of the whole table are
+    compared; only the two key columns are read.
     """
     rows = ingest_articles(spark, root, section, batch_day)
-    near = None
-    if batch_day is not None:
-        d = as_date(batch_day)
-        near = F.col("news_day").between(F.lit(d - dt.timedelta(days=KEY_DAY_SPAN)),
-                                         F.lit(d + dt.timedelta(days=KEY_DAY_SPAN)))
     return insert_new(spark, rows, target, ["section", "article_id"],
-                      order=[F.col("stored_at"), F.col("url")], partition_by=["news_day"],
-                      existing_filter=near)
+                      order=[F.col("stored_at"), F.col("url")], partition_by=["news_day"])
 
 
 # --------------------------------------------------------------------------

@@ -56,7 +56,9 @@ def _weekday(day_col: str = "news_day") -> Column:
 
 def _docs(rows: DataFrame, spark: SparkSession, root: str, terms_col: str = "title_terms"
           ) -> DataFrame:
-    docs = rows.withColumn("tokens", split_words(F.lower(terms_col)))
+    # Nouns and foreign words of two characters or more; a rewrite can leave less.
+    docs = rows.withColumn("tokens", F.filter(
+        split_words(F.lower(terms_col)), lambda t: (F.length(t) > 1) & t.rlike("[가-힣a-z]")))
     return remove_stop_words(docs, "tokens", stop_list(spark, root, "noun"))
 
 

@@ -84,3 +84,29 @@ def test_snapshot_odd_text_round_trip(spark, tmp_path):
         "news_day", F.lit("2024-03-14").cast("date"))
     out = u.snapshot_day(spark, df, "2024-03-14", str(tmp_path / "s"))
     assert sorted(map(tuple, out.collect())) == sorted(rows)
+
+
+def test_updates_reach_rows_far_from_the_day_of_their_key(spark):
+    """Made-up rows: the key's date is 70 days from the day it is stored under."""
+    from newsloom.session import scratch_path
+    from newsloom.sources.sinks import update_by_key
+    target = scratch_path(spark, "far-key")
+    rows = [("2401010001", "2024-03-11", 1), ("2401010001", "2024-01-01", 1), ("2401010002", "2024-01-02", 1)]
+    (spark.createDataFrame(rows, "article_id string, news_day string, score int")
+     .selectExpr("article_id", "date(news_day) news_day", "score")
+     .write.partitionBy("news_day").parquet(target))
+    updates = spark.createDataFrame([("2401010001", 5), ("none", 6)], "article_id string, score int")
+    assert update_by_key(spark, target, updates, ["article_id"], ["score"]) == 1
+    got = sorted((r.article_id, r.score) for r in spark.read.parquet(target).collect())
+    assert got == [("2401010001", 5), ("2401010001", 5), ("2401010002", 1)]
+
+
+def test_text_rules_on_edge_cases(spark):
+    """Made-up counts and headlines at the limits of each rule."""
+    from pyspark.sql import functions as F
+    from newsloom.functions.text import parse_count, strip_title_tags
+    row = spark.range(1).select(
+        parse_count(F.lit("2,147,483,647")), parse_count(F.lit("2,147,483,648")),
+        strip_title_tags(F.lit("a [x] b] c\nd ] e")), strip_title_tags(F.lit("a ] b [ c - d")),
+        strip_title_tags(F.lit("[단독] 제목 - 신문"))).first()
+    assert tuple(row) == (2147483647, None, "a  c\nd ] e", "a ] b [ c", " 제목")
