@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsloom.session import scratch_path
 from newsloom.sources.tables import read_table
 
-SLICE_BYTES = 18 << 20
+SLICE_BYTES = 12 << 20
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:

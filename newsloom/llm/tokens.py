@@ -78,11 +78,12 @@ class WordEncoder:
         odd = np.logical_or.reduceat(odd_word[codes], bounds[:-1])
         found = self._lookup(pieces)
         pool = np.frombuffer(b"".join(found), LITTLE)
-        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        # A slice of texts has far fewer than 2^31 tokens.
+        size = np.fromiter(map(len, found), np.int32, len(found)) // 4
         sizes = size[codes]
-        ends = np.cumsum(sizes)
-        ids = np.arange(ends[-1])
-        ids += np.repeat((np.cumsum(size) - size)[codes] - ends + sizes, sizes)
+        ends = np.cumsum(sizes, dtype=np.int32)
+        ids = np.arange(ends[-1], dtype=np.int32)
+        ids += np.repeat((np.cumsum(size, dtype=np.int32) - size)[codes] - ends + sizes, sizes)
         ids = pool[ids]
         cuts = np.concatenate([[0], ends])[bounds]
         out = [ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
