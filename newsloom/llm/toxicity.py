@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from newsloom.llm.common import hashed_below, sample_rate, text_slices
+from newsloom.llm.words import mix
 
 # Terms that name groups of people; those of a line can stand for each other.
 IDENTITY_TERMS = (
@@ -147,10 +148,12 @@ def train(labelled: DataFrame, max_texts: int = 16_000, max_features: int = 4_00
         for batch in batches:
             for part, texts in text_slices(batch):
                 features, owner = word_features(texts)
-                pairs = np.unique(np.stack([np.broadcast_to(owner, features.shape).ravel().astype(
-                    np.uint64), features.ravel()]), axis=1) if owner.size else np.zeros((2, 0), np.uint64)
-                toxic = part.column("toxic").to_numpy(zero_copy_only=False)[pairs[0].astype(np.int64)]
-                known, where = np.unique(pairs[1], return_inverse=True)
+                owner = np.broadcast_to(owner, features.shape).ravel()
+                features = features.ravel()
+                # One number per text and feature, to count a feature once per text.
+                _, once = np.unique(mix(owner.astype(np.uint64)) ^ features, return_index=True)
+                toxic = part.column("toxic").to_numpy(zero_copy_only=False)[owner[once]]
+                known, where = np.unique(features[once], return_inverse=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(known.view(np.int64)),
                      pa.array(np.bincount(where, toxic, len(known)).astype(np.int64)),
