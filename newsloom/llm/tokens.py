@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Pieces kept per generation; two generations are held at a time.
-CACHE_WORDS = 250_000
+CACHE_WORDS = 150_000
 LITTLE = np.dtype("<u4")
 # A spaced word with at most one mark after it, perhaps with a line end and one
 # more such word.  These letters are letters by every Unicode version.
