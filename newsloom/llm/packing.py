@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.common import gapless_rank, stage, text_slices
+from newsloom.llm.common import SLICE_BYTES, gapless_rank, stage, text_slices
 from newsloom.llm.tokens import LITTLE, byte_level_encoder
 
 
@@ -64,10 +64,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_
     if asked for, token_ids.  Only the first piece of a cut document may be
     shorter than ``capacity``.  A null text counts as empty.
     """
+    # Ids that are kept take as much memory as the text, several times over.
+    most = SLICE_BYTES // 4 if keep_ids else SLICE_BYTES
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_level_encoder(tokenizer)
         for batch in batches:
-            for part, texts in text_slices(batch):
+            for part, texts in text_slices(batch, most=most):
                 doc, piece, start, length, crc, ids = [], [], [], [], [], []
                 for i, found in enumerate(encode(texts)):
                     found = np.append(found, LITTLE.type(end_id))
@@ -102,7 +105,8 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     documents are separate pieces.  An empty table gives an empty one.
     """
     pieces = stage(pieces, "pieces")
-    ranked = gapless_rank(pieces, ["length"], ["doc_id", "piece"], "_rank")
+    # Most pieces of long documents have the full length; with their ids they are wide rows.
+    ranked = gapless_rank(pieces, ["length"], ["doc_id", "piece"], "_rank", block_rows=8_000)
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     # At most one entry per length and group of equal room, whatever the number of documents.
     plan = pieces.sparkSession.createDataFrame(
