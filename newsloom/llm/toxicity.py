@@ -34,6 +34,8 @@ IDENTITY_TERMS = (
      "réfugié", "inmigrante", "refugiado"),
     ("disabled", "deaf", "blind", "autistic", "old", "young", "elderly"),
 )
+#: Text handled at once; its features take many times the memory.
+SLICE_BYTES = 3 << 20
 #: Bytes of a word that make a feature: beginnings, and the word if shorter.
 BEGINNINGS = (4, 5, 6, 8)
 _LETTER = np.zeros(256, bool)
@@ -146,7 +148,7 @@ def train(labelled: DataFrame, max_texts: int = 16_000, max_features: int = 4_00
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_slices(batch):
+            for part, texts in text_slices(batch, most=SLICE_BYTES):
                 features, owner = word_features(texts)
                 owner = np.broadcast_to(owner, features.shape).ravel()
                 features = features.ravel()
@@ -175,7 +177,7 @@ def train(labelled: DataFrame, max_texts: int = 16_000, max_features: int = 4_00
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_slices(batch):
+            for part, texts in text_slices(batch, most=SLICE_BYTES):
                 owner, at = empty.present(texts)
                 cuts = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -198,6 +200,6 @@ def toxicity(model: ToxicityModel, text: str = "text") -> Column:
     @arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        return pa.array(np.concatenate([np.zeros(0), *[model.score(t) for _, t in text_slices(batch)]]))
+        return pa.array(np.concatenate([np.zeros(0), *[model.score(t) for _, t in text_slices(batch, most=SLICE_BYTES)]]))
 
     return scored(F.col(text))
