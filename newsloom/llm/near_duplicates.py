@@ -103,7 +103,13 @@ def _byte(position: int) -> Column:
 
 
 def _buckets() -> Column:
-    """A signature's index keys: each chunk with each of its positions left out."""
+    """A signature's index keys: each chunk with each of its positions left out.
+
+    Two signatures with one difference in a chunk share one of its keys, and equal
+    chunks share them all.  ``left`` tells which key gives the pair: it holds the
+    byte left out, which differs in the first case, and at a chunk's first key
+    the id, which always differs.
+    """
     keys = []
     for chunk in CHUNKS:
         for out in chunk:
@@ -111,7 +117,8 @@ def _buckets() -> Column:
             for position in chunk:
                 if position != out:
                     value = F.shiftleft(value, 8).bitwiseOR(_byte(int(position)))
-            keys.append(value)
+            left = F.col("id") if out == chunk[0] else _byte(int(out))
+            keys.append(F.struct(value.alias("bucket"), left.alias("left")))
     return F.array(*keys)
 
 
@@ -197,7 +204,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5,
     # Buckets with more than one member.  Edited copies are often nearer to what they
     # were made from than to each other, and that text shares the most buckets; so
     # each member is first compared with the best connected one of its bucket.
-    members = nodes.select("id", F.explode(_buckets()).alias("bucket"))
+    members = nodes.select("id", F.inline(_buckets()))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     members = stage(members.join(shared, "bucket"), "buckets")
     ties = members.groupBy("id").agg(F.sum("size").alias("ties"))
@@ -219,17 +226,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5,
 
     # What is left: members of one bucket that still have different labels.
     named = (members.join(labels, "id", "left")
-             .select("bucket", "id", F.coalesce("label", "id").alias("label")))
+             .select("bucket", "id", "left", F.coalesce("label", "id").alias("label")))
     mixed = (named.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y"))
              .filter("x < y").select("bucket"))
     named = stage(named.join(mixed, "bucket"), "mixed")
     named = stage(named.join(with_fine_signature(named, texts, size), "id"), "fine")
-    columns = ("id", "label", *FINE)
+    columns = ("id", "label", "left", *FINE)
     one = named.select("bucket", *[F.col(c).alias("a" + c) for c in columns])
     other = named.select("bucket", *[F.col(c).alias("b" + c) for c in columns])
     rest = (one.join(other, "bucket")
             .filter((F.col("aid") > F.col("bid")) & (F.col("alabel") != F.col("blabel"))
-                    & (bit_errors("a", "b") <= MOST_BITS))
+                    & (F.col("aleft") != F.col("bleft")) & (bit_errors("a", "b") <= MOST_BITS))
             .select(F.col("aid").alias("a"), F.col("bid").alias("b")).distinct())
     links = links.union(confirm(rest, texts, size, percent))
     labels = components(links)
