@@ -78,7 +78,9 @@ def test_snapshot_odd_text_round_trip(spark, tmp_path):
     rows = [("0001", "경제", dt.datetime(2024, 3, 14, 9, 5), ' "q", a ', "line1\nline2", "u",
              "", "", 0.15, 1, None, 3, None),
             ("0002", "경제", dt.datetime(2024, 3, 14, 0, 0), "x", " lead", "u2", "a b", "c",
-             None, None, 5, None, "p")]
+             None, None, 5, None, "p"),
+            ("0003", "경제", dt.datetime(2024, 3, 14, 0, 0), "\\N", "\\\\N", "a\\N", None, "\\",
+             None, None, 5, None, "N")]
     from newsloom.sources.snapshots import SNAPSHOT_SCHEMA
     df = spark.createDataFrame(rows, SNAPSHOT_SCHEMA).withColumn(
         "news_day", F.lit("2024-03-14").cast("date"))
