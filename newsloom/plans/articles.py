@@ -362,11 +362,11 @@ def weekday_keyword_gate(spark: SparkSession, root: str, first_run="2024-01-02",
     """Per run date, whether the daily fund keyword jobs publish (data day a weekday with rows)."""
     first, last = as_date(first_run), as_date(last_run)
     days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_date"))
-    counts = (distinct_rows(_articles(spark, root), keep=["news_day"])
+    span = _articles(spark, root).filter(
+        F.col("news_day").between(F.date_sub(F.lit(first), 1), F.date_sub(F.lit(last), 1)))
+    counts = (distinct_rows(span, keep=["news_day"])
               .groupBy(F.col("news_day").alias("data_day")).agg(F.count(F.lit(1)).alias("n")))
-    # One row per run date: bounded by the length of the date range.
-    out = F.broadcast(days.withColumn("data_day", F.date_sub("run_date", 1))).join(
-        counts, "data_day", "left")
+    out = days.withColumn("data_day", F.date_sub("run_date", 1)).join(counts, "data_day", "left")
     weekday = F.dayofweek("data_day").between(2, 6)
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     return out.select("run_date", "data_day", weekday.alias("weekday"), n.alias("n_articles"),
