@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from newsloom.plans import companies, company_news, ingest, scoring, themes
 from newsloom.session import scratch_path
 from newsloom.sources.sinks import insert_new, read_if_exists
-from newsloom.sources.tables import (ARTICLES, COMPANIES, ESG_TERMS, FUND_PRODUCTS,
+from newsloom.sources.tables import (ARTICLES, COMPANIES, ESG_TERMS, FUND_PRODUCTS, PAGES,
                                      SEED_LEXICON, STOP_WORDS, WORD_VECTORS, as_date, day_range,
                                      read_table, table_path)
 
@@ -179,7 +179,17 @@ def published_summary(spark: SparkSession, work: str) -> DataFrame:
 
 
 DEFAULT_RUN_DATE = "2024-03-15"
-DEFAULT_RANGE = ("2024-03-14", "2024-03-15")
+
+
+def backfill_dates(spark: SparkSession, root: str, first=None, last=None) -> list[dt.date]:
+    """Every run date from ``first`` to ``last``.  Without them the range begins and
+    ends on the day after the first and the last day of the stored articles and pages."""
+    if first is None or last is None:
+        days = read_table(spark, root, ARTICLES).select(F.col("news_day").alias("day")).union(
+            read_table(spark, root, PAGES).select("batch_day"))
+        lo, hi = days.agg(F.date_add(F.min("day"), 1), F.date_add(F.max("day"), 1)).first()
+        first, last = first or lo, last or hi
+    return day_range(first, last) if first and last else []
 
 
 def daily_batch_run(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
@@ -189,22 +199,21 @@ def daily_batch_run(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -
     return published_summary(spark, work)
 
 
-def backfill_date_range(spark: SparkSession, root: str, first=DEFAULT_RANGE[0],
-                        last=DEFAULT_RANGE[1]) -> DataFrame:
-    """Every run date of a range, in order, into one set of published tables."""
+def backfill_date_range(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Every run date of a range (by default of all stored days), in order, into one
+    set of published tables."""
     work = scratch_path(spark, "backfill")
-    run_dates(spark, root, work, day_range(first, last))
+    run_dates(spark, root, work, backfill_dates(spark, root, first, last))
     return published_summary(spark, work)
 
 
-def resume_after_stop(spark: SparkSession, root: str, first=DEFAULT_RANGE[0],
-                      last=DEFAULT_RANGE[1]) -> DataFrame:
+def resume_after_stop(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
     """A backfill stopped after scoring its second date, then restarted on the
     same work folder; the published tables end as after one clean run."""
     work = scratch_path(spark, "resume")
-    dates = day_range(first, last)
+    dates = backfill_dates(spark, root, first, last)
     try:
-        run_dates(spark, root, work, dates, stop_after=(dates[min(1, len(dates) - 1)], "score"))
+        run_dates(spark, root, work, dates, stop_after=(dates[:2][-1], "score") if dates else None)
     except BatchStopped:
         pass
     run_dates(spark, root, work, dates)

@@ -1,11 +1,13 @@
 """The daily batch end to end: publication, keyed reruns and resuming after a stop."""
 
+import datetime as dt
 import os
 
 import pytest
 
 from newsloom.plans import batch
 from newsloom.session import scratch_path
+from newsloom.sources.tables import read_table
 from tests.oracle import assert_same
 
 
@@ -49,6 +51,16 @@ def test_resume_equals_clean_run(spark, sf001):
     assert _tables(spark, clean) == _tables(spark, stopped)
 
 
+def test_backfills_cover_every_stored_day(spark, sf001, monkeypatch):
+    ran = []
+    monkeypatch.setattr(batch, "run_dates", lambda spark, root, work, dates, **_: ran.append(dates))
+    monkeypatch.setattr(batch, "published_summary", lambda spark, work: None)
+    batch.backfill_date_range(spark, sf001)
+    batch.resume_after_stop(spark, sf001)
+    days = {r.news_day for r in read_table(spark, sf001, "news_articles").select("news_day").collect()}
+    assert all(days <= {d - dt.timedelta(days=1) for d in dates} for dates in ran) and len(ran) == 3
+
+
 def test_daily_run_publishes(spark, sf001):
     out = batch.daily_batch_run(spark, sf001).collect()
     assert any(r.output == "scored_articles" for r in out)
