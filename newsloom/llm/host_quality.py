@@ -1,7 +1,7 @@
 """Quality rules for texts, judged document by document and host by host.
 
 Rule failures are counted per host.  A small host's failure rate says little by
-itself, so every rate is shrunk towards the mean of all hosts by a beta prior
+itself, so every rate is shrunk towards the mean rate of the hosts by a beta prior
 whose strength is estimated from the hosts themselves.  Documents of a host that
 mostly fails are rejected even where the rules alone would pass them.
 """
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"[ \t-\r]"
+#: Documents that the prior weighs at most: a host with many more keeps its own rate.
+MAX_PRIOR = 100.0
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -60,22 +62,23 @@ def host_rates(rows: DataFrame, host: str, failed: str) -> DataFrame:
     """Per host: documents, failures and the failure rate shrunk by a beta prior.
 
     The prior has the hosts' mean rate; its weight in documents comes from how
-    much the hosts' rates differ beyond chance (method of moments).  Hosts that
-    don't differ, or a single host, get the mean.
+    much the hosts' rates differ beyond chance (method of moments).  Both count
+    every host once, so one large host doesn't set the rate expected of others.
+    Where hosts hardly differ the prior weighs ``MAX_PRIOR`` documents.
     """
     hosts = rows.filter(F.col(host).isNotNull()).groupBy(host).agg(
         F.count("*").alias("n_docs"), F.sum(F.col(failed).cast("long")).alias("n_failed"))
     rate = F.col("n_failed") / F.col("n_docs")
-    mean = F.sum("n_failed") / F.sum("n_docs")
-    prior = (hosts.agg(mean.alias("mean"), F.var_samp(rate).alias("spread"),
+    prior = (hosts.agg(F.avg(rate).alias("mean"), F.var_samp(rate).alias("spread"),
                        F.avg(1 / F.col("n_docs")).alias("per_doc"))
              .withColumn("chance", F.col("mean") * (1 - F.col("mean")))
              .withColumn("between", F.coalesce(
                  F.col("spread") - F.col("chance") * F.col("per_doc"), F.lit(0.0)))
-             .select("mean", F.when(F.col("between") > 0, F.greatest(
-                 F.col("chance") / F.col("between") - 1, F.lit(1.0))).alias("weight")))
-    shrunk = F.coalesce((F.col("n_failed") + F.col("weight") * F.col("mean"))
-                        / (F.col("n_docs") + F.col("weight")), F.col("mean"))
+             .select("mean", F.when(F.col("between") > 0, F.least(F.greatest(
+                 F.col("chance") / F.col("between") - 1, F.lit(1.0)), F.lit(MAX_PRIOR)))
+                     .otherwise(MAX_PRIOR).alias("weight")))
+    shrunk = ((F.col("n_failed") + F.col("weight") * F.col("mean"))
+              / (F.col("n_docs") + F.col("weight")))
     return (hosts.join(F.broadcast(prior)).withColumn("failure_rate", shrunk)
             .select(host, "n_docs", "n_failed", "failure_rate"))
 

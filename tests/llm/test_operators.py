@@ -148,6 +148,15 @@ def test_a_failing_host_is_rejected_and_a_small_one_is_not(spark):
     assert rates["h0"] > 0.9 and rates["h1"] < 0.05 and rates["tiny"] < 1 and None not in rates
 
 
+def test_one_large_failing_host_beside_many_tiny_ones(spark):
+    rows = [("large", i % 10 > 0) for i in range(2_000)]
+    rows += [(f"h{h}", (h + i) % 12 == 0) for h in range(1_400) for i in range(1 + h % 5)]
+    rows += [("clean", False)] * 200
+    rates = {r.source: r.failure_rate for r in host_quality.host_rates(
+        spark.createDataFrame(rows, "source string, failed boolean"), "source", "failed").collect()}
+    assert rates.pop("large") > 0.8 and rates.pop("clean") < 0.1 and max(rates.values()) < 0.5
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(600, 16)).astype("float32")
