@@ -17,7 +17,7 @@ COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright|\(c\)|all rights reserved)(?![^\
 # Spellings that mean the same, each with the one that stands for it.
 SPELLINGS = (("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"),
              ("non infringement", "noninfringement"), ("organisation", "organization"),
-             ("acknowledgement", "acknowledgment"), ("favour", "favor"), ("merchantibility", "merchantability"))
+             ("acknowledgement", "acknowledgment"), ("favour", "favor"), ("merchantibility", "merchantability"), ("https", "http"))
 
 
 def canonical(text: Column) -> Column:

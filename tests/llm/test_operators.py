@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import zlib
@@ -208,6 +209,23 @@ def test_mentions_of_groups_are_not_toxic_by_themselves(spark):
     assert gap[5.0] < 0.3 * gap[0.0]
 
 
+def test_whole_licences_and_notices_are_recognised(spark):
+    """Made-up copies of long licences and lines that name one."""
+    folder = os.path.join(os.path.dirname(licence_texts.__file__), "known_licences")
+    names = sorted(os.listdir(folder))
+    rows = [(i, open(os.path.join(folder, name), encoding="utf-8").read()) for i, name in enumerate(names)]
+    lines = {"This program is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+             "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1", "Licensed under the GNU LGPL v3.": "LGPL-3.0",
+             "Licensed under the Apache License, Version 2.0.": "Apache-2.0", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+             "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0"}
+    rows += [(100 + i, f"Some text.\n{line}\nMore.") for i, line in enumerate(lines)]
+    found = {r.doc_id: r for r in
+             licences.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i].licence + ".txt" for i in range(len(names))] == names
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} <= {n[:-4] for n in names}
+    assert [found[100 + i].notices for i in range(len(lines))] == [[known] for known in lines.values()]
+
+
 def test_licence_copies_are_recognised(spark):
     """Made-up copies with other case, quotes, line breaks and copyright lines."""
     copy = "The MIT Licence (MIT)\n\nCopyright (c) 2020 Some One\n\n" + licence_texts.MIT.upper().replace('"', "'")
