@@ -1,7 +1,8 @@
 """Toxicity classifier that doesn't judge by whom a text mentions.
 
 A linear classifier over words and word beginnings, so that inflected and
-compounded forms count too.  In training, identity terms of the labelled texts
+compounded forms count too; scripts without spaces between words give runs of
+characters instead.  In training, identity terms of the labelled texts
 are swapped for others of their group, and every change of the score by such a
 swap is penalised: a neutral mention of a group doesn't make a text toxic.
 """
@@ -38,15 +39,39 @@ IDENTITY_TERMS = (
 SLICE_BYTES = 3 << 20
 #: Bytes of a word that make a feature: beginnings, and the word if shorter.
 BEGINNINGS = (4, 5, 6, 8)
+#: Code points of scripts that put no spaces between words: Thai, Lao, Burmese,
+#: Khmer, Japanese and Chinese.
+UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x30FF), (0x3400, 0x9FFF),
+            (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
+_UNSPACED_RUN = "([" + "".join(f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in UNSPACED) + "]+)"
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(97, 123), *range(128, 256)]] = True
 _TAGS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5],
                  np.uint64)
 
 
+def spaced(texts: pa.Array) -> pa.Array:
+    """Spaces in place of typographic marks and around scripts that have none."""
+    if pc.all(pc.string_is_ascii(texts)).as_py() is not False:
+        return texts
+    texts = pc.replace_substring_regex(texts, r"[^\x00-\x7F\p{L}\p{M}]+", " ")
+    return pc.replace_substring_regex(texts, _UNSPACED_RUN, r" \1 ")
+
+
+def unspaced_characters(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces begin in UTF-8 bytes."""
+    at = np.flatnonzero(data >= 0xE0)
+    a, b, c, d = (data[at + i].astype(np.int32) & m for i, m in enumerate((15, 63, 63, 63)))
+    code = np.where(data[at] < 0xF0, a << 12 | b << 6 | c, (a & 7) << 18 | b << 12 | c << 6 | d)
+    return at[np.any([(code >= low) & (code <= high) for low, high in UNSPACED], axis=0)]
+
+
 def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Features of all words of some texts: (features x words) and each word's text."""
-    texts = pc.utf8_lower(texts)
+    """Features of all words of some texts: (features x words) and each word's text.
+
+    Where a script has no spaces, a word begins at every character.
+    """
+    texts = spaced(pc.utf8_lower(texts))
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
     data = b"".join(x.as_buffer() for x in texts if len(x.as_buffer())) + bytes(8)
     data = np.frombuffer(data, np.uint8)
@@ -57,6 +82,10 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begins = ends[:-1][ends[:-1] < len(data) - 8]
     starts = np.union1d(np.flatnonzero(edges == 1), begins[inside[begins]])
     stops = np.union1d(np.flatnonzero(edges == -1), begins[inside[begins - 1]])
+    more = unspaced_characters(data)
+    if len(more):
+        starts = np.union1d(starts, more)
+        stops = stops[np.searchsorted(stops, starts, side="right")]
     sizes = stops - starts
     head = np.zeros(len(starts), np.uint64)
     for i in range(8):

@@ -209,6 +209,19 @@ def test_mentions_of_groups_are_not_toxic_by_themselves(spark):
     assert gap[5.0] < 0.3 * gap[0.0]
 
 
+def test_words_beside_typographic_marks_and_in_unspaced_scripts():
+    """Made-up texts around one word each."""
+    def features(text: str) -> set[int]:
+        return set(toxicity.word_features(pa.array([text], pa.large_string()))[0].ravel().tolist())
+
+    for text in ("l’idiot", "“idiot”", "«idiot»", "so…idiot—yes", "你好idiot你好"):
+        assert features("idiot") <= features(text)
+    for word, text in (("笨蛋", "你今天真是一个笨蛋"), ("ばか", "あなたはとてもばか"), ("𠮷野", "これは𠮷野")):
+        assert features(word) <= features(text)
+    texts = pa.array(["你好", "", "été", "好"], pa.large_string())
+    assert toxicity.word_features(texts)[1].tolist() == [0, 0, 2, 3]
+
+
 def test_whole_licences_and_notices_are_recognised(spark):
     """Made-up copies of long licences and lines that name one."""
     folder = os.path.join(os.path.dirname(licence_texts.__file__), "known_licences")
