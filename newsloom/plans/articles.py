@@ -8,13 +8,19 @@ aggregates, so a hot publisher or key is combined map-side.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import contains_any
 from newsloom.operators.rows import FP, distinct_rows, pick_per_key, with_fingerprint
+from newsloom.session import scratch_path
+from newsloom.sources.sinks import insert_new
 from newsloom.sources.tables import ARTICLES, as_date, read_table
 
+log = logging.getLogger(__name__)
 KEY = ["section", "article_id"]
 
 # Host of the publisher whose articles the company news picks always keep.
@@ -39,14 +45,16 @@ def dedupe_articles(articles: DataFrame) -> DataFrame:
     """One current row per key: latest stored_at, then a scored row, then the
     greatest url, then the greatest body; ``n_copies`` = rows the key had."""
     order = [F.col("stored_at"), F.col("score").isNotNull(), F.col("url"), F.col("body")]
-    return pick_per_key(articles, KEY, order, latest=True,
+    return pick_per_key(articles.drop("n_copies"), KEY, order, latest=True,
                         extra={"n_copies": F.count(F.lit(1))})
 
 
 def dedupe_article_table(spark: SparkSession, root: str) -> DataFrame:
-    """The article table reduced to one current row per (section, article_id)."""
-    out = dedupe_articles(_articles(spark, root))
-    return out.select("section", "article_id", "published_at", "title", "url", "score", "label",
+    """The article table reduced to one current row per (section, article_id), written
+    to the work folder and read back."""
+    target = scratch_path(spark, "current-articles")
+    dedupe_articles(_articles(spark, root)).write.parquet(target)
+    return spark.read.parquet(target).select("section", "article_id", "published_at", "title", "url", "score", "label",
                       "publisher", "news_day", "stored_at", "n_copies")
 
 
@@ -100,19 +108,31 @@ FROM news_articles GROUP BY article_id HAVING count(DISTINCT section) >= 2
 """
 
 
-def first_stored_rows(articles: DataFrame) -> DataFrame:
-    """The earliest-stored row per key, ties by smallest url, then body.
+def append_batches(spark: SparkSession, articles: DataFrame, target: str, rejects: str
+                   ) -> dict[dt.date, int]:
+    """Append articles to the keyed table at ``target``; rows whose key is present go
+    to ``rejects``, a folder for this call alone.  Returns their number per batch, which
+    is the day of stored_at.
 
-    This is the state a keyed append-only table reaches when batches arrive in
-    stored_at order and a key already present rejects later rows.
+    The first row per key by (stored_at, url, body) wins, so inserting all batches at
+    once gives the table that appending them day by day gives.
     """
-    order = [F.col("stored_at"), F.col("url"), F.col("body")]
-    return pick_per_key(articles, KEY, order, latest=False)
+    insert_new(spark, articles, target, KEY, rejects=rejects,
+               order=[F.col("stored_at"), F.col("url"), F.col("body")])
+    counts = spark.read.parquet(rejects).groupBy(F.to_date("stored_at").alias("batch")).count()
+    rejected = {r["batch"]: r["count"] for r in counts.collect()}
+    log.info("rejected rows per batch: %s", rejected)
+    return rejected
 
 
 def append_articles_keyed(spark: SparkSession, root: str) -> DataFrame:
     """The keyed article table after appending every batch (and a rerun of the last)."""
-    return first_stored_rows(_articles(spark, root)).select(
+    target, rows = scratch_path(spark, "appended-articles"), _articles(spark, root)
+    append_batches(spark, rows, target, target + "-rejected")
+    last = rows.agg(F.max(F.to_date("stored_at"))).first()[0]
+    append_batches(spark, rows.filter(F.to_date("stored_at") == F.lit(last)), target,
+                   target + "-rejected-again")
+    return spark.read.parquet(target).select(
         "section", "article_id", "published_at", "title", "url", "publisher", "news_day",
         "stored_at")
 

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.charset import repair_charset
 from newsloom.operators.rows import distinct_rows, pick_per_key
 from newsloom.session import scratch_path
+from newsloom.sources.sinks import update_by_key
 from newsloom.sources.snapshots import read_snapshot, select_snapshot, write_snapshot
 from newsloom.sources.tables import ARTICLES, SCORE_UPDATES, as_date, read_table
 
+log = logging.getLogger(__name__)
+
 KEY = ["section", "article_id"]
 SCORE_COLS = ["pos_mean", "neg_mean", "pos_sum", "neg_sum", "label", "score"]
 
@@ -35,11 +40,27 @@ def merge_scores(articles: DataFrame, winners: DataFrame) -> DataFrame:
         if c in SCORE_COLS else F.col(c) for c in articles.columns])
 
 
+def rewrite_scores(spark: SparkSession, updates: DataFrame, target: str) -> int:
+    """Give every row of the article table at ``target`` (partitioned by news_day) the six
+    score values of its key's winning update, nulls included.  Inserts nothing.
+
+    Returns how many winners match no article.  A second merge changes nothing.
+    """
+    unmatched = update_by_key(spark, target, latest_updates(updates), KEY, SCORE_COLS)
+    log.info("score updates without an article: %d", unmatched)
+    return unmatched
+
+
 def apply_score_updates(spark: SparkSession, root: str) -> DataFrame:
-    """The whole article table after merging the winning score updates by key."""
-    merged = merge_scores(read_table(spark, root, ARTICLES),
-                          latest_updates(read_table(spark, root, SCORE_UPDATES)))
-    return merged.select("article_id", "section", "stored_at", *SCORE_COLS[:4], "label", "score")
+    """The whole article table after merging the winning score updates by key.
+
+    The merge rewrites a copy in the work folder; the given table stays as it is.
+    """
+    target = scratch_path(spark, "updated-articles")
+    read_table(spark, root, ARTICLES).write.partitionBy("news_day").parquet(target)
+    rewrite_scores(spark, read_table(spark, root, SCORE_UPDATES), target)
+    return spark.read.parquet(target).select(
+        "article_id", "section", "stored_at", *SCORE_COLS[:4], "label", "score")
 
 
 def unmatched_updates(spark: SparkSession, root: str) -> DataFrame:
