@@ -128,7 +128,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     """Each query's ``k`` vectors with the largest inner product, itself excluded.
 
     Both tables have an id and an array of numbers; null and zero vectors and
-    those with null or non-finite parts take no part.  ``recall`` is what each
+    those with null or non-finite parts take no part, and shorter vectors count as
+    filled up with zeros.  ``recall`` is what each
     hash table aims at alone, so together they find more.  Returns query_id,
     rank (from 1; equal scores by id), vec_id and score, in double precision.
     """
@@ -138,6 +139,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     n, length, largest = rows.agg(F.count("*"), F.max(F.size("x")), F.max(norm)).first()
     hashes = Hashes(n, length or 1, largest or 1.0)
     kind = rows.schema["x"].dataType.simpleString()
+    filled = F.concat("x", F.array_repeat(F.lit(0), F.lit(length or 1) - F.size("x"))).cast(kind)
+    rows, asked = (t.withColumn("x", F.when(F.size("x") < (length or 1), filled).otherwise(F.col("x")))
+                   for t in (rows, asked.filter(F.size("x") <= (length or 1))))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,14 +155,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
 
     indexed = stage(rows.mapInArrow(
         index, f"id long, x {kind}, table int, cell long, bucket long"), "index")
-    # A cell's vectors and its queries are split where they are many; all parts of
-    # one meet all parts of the other.
-    halves = max(1, math.ceil(asked.count() / BLOCK_ROWS))
+    # A cell's vectors and its visiting queries are split where they are many; all
+    # parts of one meet all parts of the other.  Cells without visits go nowhere.
     parts = indexed.groupBy("table", "cell").agg(
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
-    blocks = (indexed.join(parts, ["table", "cell"])
-              .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-              .withColumn("half", F.explode(F.sequence(F.lit(0), F.lit(halves - 1)))).drop("parts"))
 
     def visit(asked: DataFrame, aim: float) -> DataFrame:
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,9 +178,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
 
         visits = asked.select("id", "x", "distance").mapInArrow(
             probe, f"id long, x {kind}, table int, cell long, buckets array<long>")
-        visits = (visits.join(parts, ["table", "cell"])
+        visits = stage(visits, "visits")
+        cells = stage(parts.join(visits.groupBy("table", "cell").agg(
+            F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("halves")), ["table", "cell"]), "cells")
+        blocks = (indexed.join(cells, ["table", "cell"])
+                  .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+                  .withColumn("half", F.explode(F.sequence(F.lit(0), F.col("halves") - 1)))
+                  .drop("parts", "halves"))
+        visits = (visits.join(cells, ["table", "cell"])
                   .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-                  .withColumn("half", F.pmod(F.xxhash64("id"), F.lit(halves)).cast("int")).drop("parts"))
+                  .withColumn("half", F.pmod(F.xxhash64("id"), F.col("halves")).cast("int"))
+                  .drop("parts", "halves"))
         keys = ["table", "cell", "part", "half"]
         found = (visits.groupBy(*keys).cogroup(blocks.groupBy(*keys))
                  .applyInArrow(_meet(k), "query_id long, vec_id long, score double"))
@@ -192,7 +200,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     far = (first.filter(F.col("rank") == k)
            .select(F.col("query_id").alias("id"), F.col("score").alias("least")))
     # |q - x|^2 = 2 - 2 qx for unit q and filled-up x.
-    distance = F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * F.col("least") / (norm * hashes.largest)))
+    # A query that found fewer than k has no such distance (greatest() would skip the null).
+    distance = F.when(F.col("least").isNotNull(), F.sqrt(F.greatest(
+        F.lit(0.0), 2 - 2 * F.col("least") / (norm * hashes.largest))))
     second = visit(asked.join(far, "id", "left").withColumn(
         "distance", F.coalesce(distance, F.lit(2.0))), recall)
     return second.select("query_id", "rank", "vec_id", "score")

@@ -177,6 +177,25 @@ def test_nearest_vectors_match_brute_force(spark):
     assert hits >= 0.9 * 5 * len(found)
 
 
+@pytest.mark.parametrize(("rows", "length", "k"), [(15, 16, 20), (4000, 32, 20)])
+def test_nearest_vectors_of_varying_length(spark, rows, length, k):
+    """Few candidates are all found, and short vectors don't hide the others."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(rows, length)) * rng.uniform(0.2, 3, size=(rows, 1))
+    x[3, length // 2:] = 0  # stored without its last numbers
+    table = spark.createDataFrame([(i, v[:length // 2].tolist() if i == 3 else v.tolist())
+                                   for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in neighbours.nearest(table, table.filter("vec_id % 20 = 0"), k=k).collect():
+        found[r["query_id"]].add(r["vec_id"])
+    hits = total = 0
+    for q in range(0, rows, 20):
+        best = [i for i in np.argsort(-(x @ x[q]), kind="stable") if i != q][:k]
+        assert len(found[q]) == len(best)
+        hits, total = hits + len(found[q] & set(best)), total + len(best)
+    assert hits >= 0.95 * total
+
+
 def test_languages_are_told_apart(spark):
     """Two made-up languages with different letters."""
     rng = random.Random(2)
