@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm import (host_quality, language, licences, near_duplicates, neighbours, packing,
-                          sentencepiece_models, sharding, token_files, toxicity)
+from newsloom.llm import (host_quality, language, licences, metric_join, near_duplicates, neighbours,
+                          packing, ranked_search, sentencepiece_models, sharding, source_divergence,
+                          token_files, toxicity)
 from newsloom.llm.common import documents, fold, stage
 from newsloom.llm.tokens import tokenizer_file
 from newsloom.session import scratch_path
@@ -82,3 +83,18 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     rows = stage(host_quality.with_text_counts(docs).drop("text"), "text-counts")
     return host_quality.judge(rows).select(
         "doc_id", *host_quality.COUNTS, "base_failed", "kept", "host_failure_rate")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return metric_join.similar_groups(documents(spark, root), size=3, percent=90)
+
+
+def benchmark_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents nearest to each benchmark item."""
+    return ranked_search.search(documents(spark, root), read_table(spark, root, "benchmark"), k=10)
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ, and in which terms."""
+    return source_divergence.source_divergence(documents(spark, root), least_docs=10, top=10)
