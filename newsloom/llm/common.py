@@ -35,6 +35,12 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(stored: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """Mark a stored table of a few numbers a row for broadcasting, if it has at most
+    ``most`` rows (some 100 MB); a larger one is joined by shuffling."""
+    return F.broadcast(stored) if stored.count() <= most else stored
+
+
 def sample_rate(total: int, wanted: int) -> Column:
     """Condition on a hash threshold that keeps about ``wanted`` of ``total`` rows."""
     return F.lit(min(1.0, wanted / max(total, 1)) * 2.0**32)

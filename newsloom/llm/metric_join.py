@@ -25,8 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.llm.common import stage
-from newsloom.llm.near_duplicates import components
+from newsloom.llm.common import small, stage
+from newsloom.llm.linked import components
 from newsloom.llm.words import mix, shingles
 
 #: What one task compares at once: documents and shingles.
@@ -83,8 +83,14 @@ def signed(docs: DataFrame, id_col: str, size: int, percent: int) -> DataFrame:
         rows, "id long, n_shingles long, k0 long, k1 long, keys array<long>")
 
 
+def as_cells(regions: DataFrame) -> DataFrame:
+    """Components (id, label) as a stored table (id, cell), the labels themselves included."""
+    return stage(regions.union(regions.select("label", "label").distinct()).toDF("id", "cell"), "cells")
+
+
 def with_sets(regions: DataFrame, docs: DataFrame, id_col: str, size: int) -> DataFrame:
-    """(cell, id, n, runs): the shingle sets of the documents in ``regions`` (id, cell)."""
+    """(cell, id, n, runs): the shingle sets of the documents in the stored table
+    ``regions`` (id, cell)."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t.as_py(), size) for t in batch.column("text")]
@@ -93,7 +99,7 @@ def with_sets(regions: DataFrame, docs: DataFrame, id_col: str, size: int) -> Da
                  pa.array([s.tobytes() for s in sets], pa.binary())], ["cell", "id", "n", "runs"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), "text")
-    return texts.join(regions, "id").select("cell", "id", "text").mapInArrow(
+    return texts.join(small(regions), "id").select("cell", "id", "text").mapInArrow(
         rows, "cell long, id long, n long, runs binary")
 
 
@@ -236,13 +242,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", size: int = 5, perce
     nodes = (rows.filter("n_shingles > 0").groupBy("k0", "k1")
              .agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     nodes = stage(nodes, "nodes")
-    keyed = (rows.select("id", "keys").join(nodes.select("id"), "id", "left_semi")
+    copies = stage(rows.select("id", "k0", "k1").join(nodes.filter("copies > 1").withColumnRenamed("id", "node"),
+                                                      ["k0", "k1"]).filter("id != node").select("id"), "copies")
+    keyed = (rows.filter("n_shingles > 0").select("id", "keys").join(small(copies), "id", "left_anti")
              .select("id", F.explode("keys").alias("key")))
     first = keyed.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("_last")).filter("b < _last")
     shared = keyed.join(first, "key").filter("id != b").select(F.col("id").alias("a"), "b").distinct()
     regions = components(shared)
-    regions = regions.union(regions.select("label", "label").distinct()).toDF("id", "cell")
-    sets = stage(with_sets(regions, docs, id_col, size), "sets")
+    sets = stage(with_sets(as_cells(regions), docs, id_col, size), "sets")
     labels = components(join_cells(small_cells(sets, percent), percent))
 
     groups = (nodes.join(labels, "id", "left")

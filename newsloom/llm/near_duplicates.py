@@ -8,8 +8,9 @@ chunk is indexed once with every position left out.  That finds all pairs under
 the signature distance; links are then confirmed on the full shingle sets.
 
 Copies with equal sets are one node.  Each member of a bucket is first compared
-with one other, so a large group of copies costs one comparison per member; only
-members that then still lie in different groups are compared with each other.
+with one other, so a large group of copies costs one comparison per member.  Members
+of a bucket that then still lie in different groups form regions, whose sets are
+compared exactly and at once, as :mod:`newsloom.llm.metric_join` does.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm.common import stage
+from newsloom.llm.linked import components
+from newsloom.llm.metric_join import as_cells, join_cells, small_cells, with_sets
 from newsloom.llm.words import mix, shingles
 
 POSITIONS = 64
@@ -30,10 +33,6 @@ POSITIONS = 64
 MOST_ERRORS = 25
 CHUNKS = np.array_split(np.arange(POSITIONS), MOST_ERRORS // 2 + 1)
 PACKED = [f"s{i}" for i in range(POSITIONS // 8)]
-#: For texts that are close to many others: single bits of more minimum hashes.
-#: At a similarity of 0.8, 1 pair in 30,000 differs in more than MOST_BITS.
-BITS, MOST_BITS = 2048, 260
-FINE = [f"f{i}" for i in range(BITS // 64)]
 
 
 def _hash_functions(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +41,7 @@ def _hash_functions(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     return seeds[:n] | np.uint32(1), seeds[n:]
 
 
-_COARSE_HASHES, _FINE_HASHES = _hash_functions(POSITIONS, 1), _hash_functions(BITS, 10_001)
+_HASHES = _hash_functions(POSITIONS, 1)
 
 
 def _least(runs: np.ndarray, functions: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -57,23 +56,7 @@ def _least(runs: np.ndarray, functions: tuple[np.ndarray, np.ndarray]) -> np.nda
 
 def signature(runs: np.ndarray) -> np.ndarray:
     """One byte of the minimum of each of ``POSITIONS`` hash functions."""
-    return (_least(runs, _COARSE_HASHES) >> np.uint32(24)).astype(np.uint8)
-
-
-def with_fine_signature(rows: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """(id, one bit of each of ``BITS`` minimum hashes, packed into longs)."""
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                found = [np.packbits((_least(shingles(t.as_py(), size), _FINE_HASHES) >> np.uint32(31))
-                                     .astype(bool)) for t in batch.column("text")]
-                packed = np.concatenate(found).view(np.int64).reshape(-1, len(FINE))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), *[pa.array(np.ascontiguousarray(c)) for c in packed.T]],
-                    ["id", *FINE])
-
-    return texts.join(rows.select("id").distinct(), "id", "left_semi").mapInArrow(
-        bits, "id long, " + ", ".join(f"{c} long" for c in FINE))
+    return (_least(runs, _HASHES) >> np.uint32(24)).astype(np.uint8)
 
 
 def signed(docs: DataFrame, id_col: str, size: int) -> DataFrame:
@@ -105,10 +88,7 @@ def _byte(position: int) -> Column:
 def _buckets() -> Column:
     """A signature's index keys: each chunk with each of its positions left out.
 
-    Two signatures with one difference in a chunk share one of its keys, and equal
-    chunks share them all.  ``left`` tells which key gives the pair: it holds the
-    byte left out, which differs in the first case, and at a chunk's first key
-    the id, which always differs.
+    Two signatures with at most one difference in a chunk share one of its keys.
     """
     keys = []
     for chunk in CHUNKS:
@@ -117,8 +97,7 @@ def _buckets() -> Column:
             for position in chunk:
                 if position != out:
                     value = F.shiftleft(value, 8).bitwiseOR(_byte(int(position)))
-            left = F.col("id") if out == chunk[0] else _byte(int(out))
-            keys.append(F.struct(value.alias("bucket"), left.alias("left")))
+            keys.append(value)
     return F.array(*keys)
 
 
@@ -133,11 +112,6 @@ def errors(left: str, right: str) -> Column:
     return total
 
 
-def bit_errors(left: str, right: str) -> Column:
-    """In how many bits two fine signatures differ."""
-    return sum((F.bit_count(F.col(left + c).bitwiseXOR(F.col(right + c))) for c in FINE), F.lit(0))
-
-
 def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are alike by ``percent`` or more."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,32 +132,6 @@ def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
             .select("a", "b", "one", "other").mapInArrow(rows, "a long, b long"))
 
 
-def components(links: DataFrame) -> DataFrame:
-    """Connected components: (id, label), label being the smallest id reached.
-
-    Every node's larger neighbours are tied to its smallest one, then its smaller
-    neighbours, in turns, until only stars are left.  ``links`` has a and b.
-    """
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    edges = stage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                  .filter("a != b").distinct(), "links")
-    before, now = None, state(edges)
-    while now != before and now[0]:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("_b")).select(
-            "a", F.least("a", "_b").alias("m"))
-        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a")
-        edges = stage(small.select("b", "m").union(least).toDF("a", "b")
-                      .filter("a != b").distinct(), "links")
-        before, now = now, state(edges)
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("label"))
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5,
                     percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles are alike by ``percent``.
@@ -204,7 +152,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5,
     # Buckets with more than one member.  Edited copies are often nearer to what they
     # were made from than to each other, and that text shares the most buckets; so
     # each member is first compared with the best connected one of its bucket.
-    members = nodes.select("id", F.inline(_buckets()))
+    members = nodes.select("id", F.explode(_buckets()).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     members = stage(members.join(shared, "bucket"), "buckets")
     ties = members.groupBy("id").agg(F.sum("size").alias("ties"))
@@ -224,21 +172,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5,
     links = stage(confirm(stars, texts, size, percent), "confirmed")
     labels = components(links)
 
-    # What is left: members of one bucket that still have different labels.
-    named = (members.join(labels, "id", "left")
-             .select("bucket", "id", "left", F.coalesce("label", "id").alias("label")))
-    mixed = (named.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y"))
-             .filter("x < y").select("bucket"))
-    named = stage(named.join(mixed, "bucket"), "mixed")
-    named = stage(named.join(with_fine_signature(named, texts, size), "id"), "fine")
-    columns = ("id", "label", "left", *FINE)
-    one = named.select("bucket", *[F.col(c).alias("a" + c) for c in columns])
-    other = named.select("bucket", *[F.col(c).alias("b" + c) for c in columns])
-    rest = (one.join(other, "bucket")
-            .filter((F.col("aid") > F.col("bid")) & (F.col("alabel") != F.col("blabel"))
-                    & (F.col("aleft") != F.col("bleft")) & (bit_errors("a", "b") <= MOST_BITS))
-            .select(F.col("aid").alias("a"), F.col("bid").alias("b")).distinct())
-    links = links.union(confirm(rest, texts, size, percent))
+    # What is left: members of one bucket that still have different labels.  Two texts
+    # that only share a bucket by chance have signatures too far apart.
+    named = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    mixed = (named.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y"),
+                                         F.min("id").alias("b")).filter("x < y").select("bucket", "b"))
+    pairs = stage(named.join(mixed, "bucket").filter("id != b")
+                  .groupBy(F.col("id").alias("a"), "b").agg(F.max("size").alias("size")), "mixed")
+    pairs = pairs.filter("size > 2").select("a", "b").union(
+        near(pairs.filter("size = 2").select("a", "b")).select("a", "b"))
+    sets = stage(with_sets(as_cells(components(pairs)), docs, id_col, size), "sets")
+    links = links.union(join_cells(small_cells(sets, percent), percent))
     labels = components(links)
 
     # Back to all documents: copies with equal sets follow their node.
