@@ -2,23 +2,30 @@
 
 Best-fit decreasing is planned over counts per length, not over documents: the
 plan's size depends on the sequence length alone.  Documents then take the
-planned slots by joining on their rank within their length.
+planned slots by joining on their rank within their length.  That rank is counted
+where the documents lie, so their token ids are never moved between machines.
 """
 
 from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from newsloom.llm.common import SLICE_BYTES, gapless_rank, stage, text_slices
+from newsloom.llm.common import SLICE_BYTES, stage, text_slices
 from newsloom.llm.tokens import LITTLE, byte_level_encoder
 
+#: The start table (one row per task and length) is broadcast up to this many rows, 60 MB.
+MOST_STARTS = 2_500_000
+
 
 def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Place ``counts[length]`` pieces of each length, longest first, each where
@@ -97,6 +104,26 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_
     return docs.select("doc_id", "text").mapInArrow(rows, schema)
 
 
+def numbered(pieces: DataFrame) -> DataFrame:
+    """Add _task, and _own: a piece's rank (from 0) among its task's pieces of that length."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, seen = TaskContext.get().partitionId(), Counter()
+        for batch in batches:
+            lengths = batch.column("length").to_numpy()
+            order = np.argsort(lengths, kind="stable")
+            values, first, counts = np.unique(lengths[order], return_index=True, return_counts=True)
+            own = np.empty(len(lengths), np.int64)
+            own[order] = np.arange(len(order)) + np.repeat([seen[v] for v in values] - first, counts)
+            seen.update(dict(zip(values, counts)))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.full(len(own), task, np.int32)), pa.array(own)],
+                [*batch.schema.names, "_task", "_own"])
+
+    schema = StructType([*pieces.schema.fields, StructField("_task", IntegerType()),
+                         StructField("_own", LongType())])
+    return pieces.mapInArrow(rows, schema)
+
+
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Give every piece a place: adds sequence_id and offset.
 
@@ -104,10 +131,16 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     more columns.  Each sequence is filled from offset 0 without gaps.  Repeated
     documents are separate pieces.  An empty table gives an empty one.
     """
-    pieces = stage(pieces, "pieces")
-    # Most pieces of long documents have the full length; with their ids they are wide rows.
-    ranked = gapless_rank(pieces, ["length"], ["doc_id", "piece"], "_rank", block_rows=8_000)
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    columns = pieces.columns
+    pieces = stage(numbered(pieces), "pieces")
+    before = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stage(pieces.groupBy("length", "_task").agg(F.count("*").alias("_n"))
+                   .withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))), "starts")
+    counts = {r["length"]: r["n"] for r in starts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
+    starts = starts.drop("_n")
+    if starts.count() <= MOST_STARTS:
+        starts = F.broadcast(starts)
+    ranked = pieces.join(starts, ["length", "_task"]).withColumn("_rank", F.col("_start") + F.col("_own"))
     # At most one entry per length and group of equal room, whatever the number of documents.
     plan = pieces.sparkSession.createDataFrame(
         plan_slots(counts, capacity),
@@ -118,4 +151,4 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     return (ranked.join(slots, (F.col("length") == F.col("_length")) & inside)
             .withColumn("sequence_id", F.col("_sequence") + F.col("_rank") - F.col("_first"))
             .withColumn("offset", F.col("_offset"))
-            .select(*pieces.columns, "sequence_id", "offset"))
+            .select(*columns, "sequence_id", "offset"))

@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from newsloom.llm.common import text_slices
+from newsloom.llm.common import SLICE_BYTES, text_slices
 from newsloom.llm.tokens import WordEncoder, packed
 
 MARK = "▁"
@@ -147,7 +147,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, fast = load(path)
         for batch in batches:
-            for part, texts in text_slices(batch):
+            for part, texts in text_slices(batch, most=SLICE_BYTES // 8):
                 plain = texts.to_pylist()
                 ids = fast(texts) if fast else [
                     np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(plain)]
