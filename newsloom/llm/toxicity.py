@@ -36,8 +36,9 @@ IDENTITY_TERMS = (
     ("disabled", "deaf", "blind", "autistic", "old", "young", "elderly"),
 )
 #: Text handled at once; its features take many times the memory.
-SLICE_BYTES = 3 << 20
-#: Bytes of a word that make a feature: beginnings, and the word if shorter.
+SLICE_BYTES = 1 << 20
+#: Bytes of a word that make a feature: beginnings, and the word if shorter.  The
+#: whole word is a feature too.
 BEGINNINGS = (4, 5, 6, 8)
 #: Code points of scripts that put no spaces between words: Thai, Lao, Burmese,
 #: Khmer, Japanese and Chinese.
@@ -48,6 +49,18 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[*range(97, 123), *range(128, 256)]] = True
 _TAGS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5],
                  np.uint64)
+#: An odd number and its inverse modulo 2^64, for hashing words of any length.
+_BASE, _INVERSE = (np.uint64(n) for n in (0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 2**64)))
+
+
+def whole_words(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each run of bytes, from running sums; runs may overlap."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    powers = np.multiply.accumulate(np.full(len(data), _BASE))
+    sums = np.append(np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers))
+    back = np.multiply.accumulate(np.full(len(data), _INVERSE))
+    return mix((sums[stops] - sums[starts]) * back[starts])
 
 
 def spaced(texts: pa.Array) -> pa.Array:
@@ -92,7 +105,8 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         head |= np.where(i < sizes, data[np.minimum(starts + i, len(data) - 1)], 0).astype(
             np.uint64) << np.uint64(8 * i)
     masks = [np.uint64(2 ** (8 * n) - 1) for n in BEGINNINGS]
-    features = np.stack([(head & mask) * tag ^ (tag >> np.uint64(7)) for mask, tag in zip(masks, _TAGS)])
+    features = np.stack([*[(head & mask) * tag ^ (tag >> np.uint64(7)) for mask, tag in zip(masks, _TAGS)],
+                         whole_words(data, starts, stops)])
     return features, np.searchsorted(ends, starts, side="right")
 
 

@@ -228,6 +228,15 @@ def test_mentions_of_groups_are_not_toxic_by_themselves(spark):
     assert gap[5.0] < 0.3 * gap[0.0]
 
 
+def test_long_words_differ_by_their_ends():
+    for one, other in (("extraordinary", "extraordinarily"), ("идиотский", "идиома")):
+        a, b = (set(toxicity.word_features(pa.array([f"x {w} y"], pa.large_string()))[0][:, 1].tolist())
+                for w in (one, other))
+        assert a != b
+        alone = toxicity.word_features(pa.array([one], pa.large_string()))[0][:, 0]
+        assert a == set(alone.tolist())
+
+
 def test_words_beside_typographic_marks_and_in_unspaced_scripts():
     """Made-up texts around one word each."""
     def features(text: str) -> set[int]:
