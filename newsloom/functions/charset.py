@@ -7,8 +7,10 @@ need it is decided JVM-side, and only those values are sent to Python.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,3 +44,11 @@ def repair_charset(col: Column) -> Column:
         F.when(need, fixed).otherwise(col).alias("text"),
         (~need | fixed.isNotNull()).alias("ok"),
         (need & fixed.isNotNull()).alias("changed"))
+
+
+def with_repaired(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``rows`` with the given texts repaired; a row with one that can't be is left out."""
+    fixed = rows.withColumns({f"_{c}": repair_charset(F.col(c)) for c in columns})
+    for c in columns:
+        fixed = fixed.filter(F.coalesce(f"_{c}.ok", F.lit(True))).withColumn(c, F.col(f"_{c}.text")).drop(f"_{c}")
+    return fixed

@@ -66,12 +66,12 @@ def top_vocabulary(tf: DataFrame, group: Sequence[str], k,
 
 
 def tfidf_scores(docs: DataFrame, group: Sequence[str], doc_col: str, tokens_col: str, k,
-                 limits: DataFrame | None = None) -> DataFrame:
+                 limits: DataFrame | None = None, without: DataFrame | None = None) -> DataFrame:
     """Summed, L2-normalised sublinear TF-IDF of each group's kept terms.
 
     ``docs`` holds one row per document with its token array (possibly empty).
     ``k`` is an int, or a column name found in ``limits`` (one row per group).
-    Returns (group..., term, score).
+    Terms in ``without`` (a column ``term``) don't count.  Returns (group..., term, score).
     """
     group = list(group)
     # Documents are spread by (group, document) once; the per-document term
@@ -80,6 +80,8 @@ def tfidf_scores(docs: DataFrame, group: Sequence[str], doc_col: str, tokens_col
     docs = docs.repartition(*group, doc_col)
     n_docs = docs.groupBy(*group).agg(F.count(F.lit(1)).alias("N"))
     tf = term_counts(docs, group, doc_col, tokens_col)
+    if without is not None:
+        tf = tf.join(without, "term", "left_anti")
     vocab = top_vocabulary(tf, group, k, limits).join(n_docs, group).select(
         *group, "term",
         (F.log((F.lit(1.0) + F.col("N")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"))

@@ -5,39 +5,41 @@ A run date D processes batch day D - 1 in dependency order:
 1. ``ingest``: stored pages of D - 1 become article rows, appended to the
    article table with keys already present skipped;
 2. ``score``: the data day's articles are scored with the given vectors, a
-   dated snapshot is written, and the six score columns of matching article
-   rows are rewritten (partitions of touched days only);
+   dated snapshot is written, and the six score columns of its article rows
+   are rewritten (partitions of touched days only);
 3. ``companies``: company sentiment, representative articles and company
    keywords are inserted into keyed report tables (first row per key wins);
 4. ``keywords``: fund-theme, trending and weekly ESG keywords and their
    product rows are inserted into keyed keyword tables.
 
-Every step is idempotent (keyed inserts, key-matched rewrites), and a
-finished step is recorded in a keyed ``_steps`` table, so a run that stopped
-part-way resumes by skipping finished steps and repeating the rest, and
-ends as one clean run would.  A range of dates runs date by date in order:
-a later batch day can add late rows to an earlier news day, which the
-earlier date's run must not see.
+A range of dates runs each step once, as one job over all its dates.  Ingested
+rows carry the date from which they are available, and every job looks only at
+rows that a run date could know, so the outcome equals running the dates one
+after the other.
+
+Every step is idempotent (keyed inserts, key-matched rewrites), and a finished
+step is recorded per run date, so a stopped run resumes by skipping what is
+finished and repeating the rest, and ends as one clean run would.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.plans import companies, company_news, ingest, scoring, themes
-from newsloom.session import scratch_path
+from newsloom.session import materialize, scratch_path
 from newsloom.sources.sinks import insert_new, read_if_exists
 from newsloom.sources.tables import (ARTICLES, COMPANIES, ESG_TERMS, FUND_PRODUCTS, PAGES,
-                                     SEED_LEXICON, STOP_WORDS, WORD_VECTORS, as_date, day_range,
-                                     read_table, table_path)
+                                     SEED_LEXICON, STOP_WORDS, WORD_TAGS, WORD_VECTORS, as_date,
+                                     day_range, read_table, table_path)
 
 STEPS = ("ingest", "score", "companies", "keywords")
-DIMENSIONS = (COMPANIES, WORD_VECTORS, SEED_LEXICON, FUND_PRODUCTS, ESG_TERMS, STOP_WORDS)
+DIMENSIONS = (COMPANIES, WORD_VECTORS, SEED_LEXICON, FUND_PRODUCTS, ESG_TERMS, STOP_WORDS, WORD_TAGS)
 
 # Published tables and their keys.
 REPORT_KEYS = {
@@ -60,28 +62,29 @@ def prepare_work_root(spark: SparkSession, root: str, work: str) -> None:
     and copies of the small dimension tables, unless it has them already."""
     target = table_path(work, ARTICLES)
     if read_if_exists(spark, target) is None:
-        read_table(spark, root, ARTICLES).write.partitionBy("news_day").parquet(target)
+        (read_table(spark, root, ARTICLES)
+         .withColumn(companies.AVAILABLE_FROM, F.lit(None).cast("date"))
+         .write.partitionBy("news_day").parquet(target))
     for name in DIMENSIONS:
         if read_if_exists(spark, table_path(work, name)) is None:
             read_table(spark, root, name).write.parquet(table_path(work, name))
 
 
 def _steps_path(work: str) -> str:
-    return os.path.join(work, "_steps")
+    return os.path.join(work, "steps")
 
 
-def finished(spark: SparkSession, work: str, run_date, step: str) -> bool:
-    done = read_if_exists(spark, _steps_path(work))
-    if done is None:
-        return False
-    return done.filter((F.col("run_date") == F.lit(as_date(run_date)))
-                       & (F.col("step") == step)).limit(1).count() > 0
+def unfinished(spark: SparkSession, work: str, dates: Sequence, step: str) -> list[dt.date]:
+    """The run dates, in order, for which ``step`` isn't recorded as finished."""
+    done = step_log(spark, work).filter(F.col("step") == step).select("run_date").distinct()
+    known = {r["run_date"] for r in done.collect()}
+    return sorted({as_date(d) for d in dates} - known)
 
 
-def _record(spark: SparkSession, work: str, run_date, step: str,
+def _record(spark: SparkSession, work: str, dates: Sequence[dt.date], step: str,
             counts: Sequence[tuple[str, int, int]]) -> None:
-    rows = [(as_date(run_date), step, out, int(i), int(r)) for out, i, r in counts] or [
-        (as_date(run_date), step, "", 0, 0)]
+    """One row per run date and output; the counts are those of the whole job."""
+    rows = [(day, step, out, int(i), int(r)) for day in dates for out, i, r in counts]
     insert_new(spark, spark.createDataFrame(rows, STEP_SCHEMA), _steps_path(work),
                ["run_date", "step", "output"])
 
@@ -92,60 +95,72 @@ def _publish(spark: SparkSession, work: str, name: str, rows: DataFrame) -> tupl
     return name, res["inserted"], res["rejected"]
 
 
-def _ingest(spark, root, work, run_date):
-    day = as_date(run_date) - dt.timedelta(days=1)
-    res = ingest.append_ingested(spark, root, table_path(work, ARTICLES), batch_day=day)
-    return [("news_articles", res["inserted"], res["rejected"])]
+Counts = Iterator[tuple[str, int, int]]
+
+
+def _ingest(spark, root, work, first, last) -> Counts:
+    day = dt.timedelta(days=1)
+    rows = ingest.ingest_articles(spark, root, batch_day=(first - day, last - day))
+    # An article id begins with its batch day.
+    batch_day = F.to_date(F.substring("article_id", 1, 6), "yyMMdd")
+    res = insert_new(spark, rows.withColumn(companies.AVAILABLE_FROM, F.date_add(batch_day, 1)),
+                     table_path(work, ARTICLES), ["section", "article_id"],
+                     order=[F.col("stored_at"), F.col("url")], partition_by=["news_day"])
+    yield "news_articles", res["inserted"], res["rejected"]
 
 
-def _score(spark, root, work, run_date):
-    day = as_date(run_date) - dt.timedelta(days=1)
-    res = scoring.publish_day_scores(spark, scoring.score_articles_day(spark, work, run_date), day,
-                                     table_path(work, ARTICLES), os.path.join(work, "snapshots"))
-    return [("news_articles", res["matched"], res["unmatched"])]
+def _score(spark, root, work, first, last) -> Counts:
+    articles, vectors, lexicon = (read_table(spark, work, t) for t in (ARTICLES, WORD_VECTORS, SEED_LEXICON))
+    known = companies.with_run_dates(articles, first, last, 1).drop("run_date")
+    day = dt.timedelta(days=1)
+    scores = scoring.score_days(known, vectors, lexicon, first - day, last - day)
+    res = scoring.publish_scores(spark, scores.withColumnRenamed("day", "news_day"),
+                                 table_path(work, ARTICLES), os.path.join(work, "snapshots"),
+                                 ["news_day", "section", "article_id"])
+    yield "news_articles", res["matched"], res["unmatched"]
 
 
-def _companies(spark, root, work, run_date):
-    return [
-        _publish(spark, work, "entity_sentiment",
-                 companies.entity_sentiment_daily(spark, work, run_date)),
-        _publish(spark, work, "entity_news", company_news.entity_news_picks(spark, work, run_date)),
-        _publish(spark, work, "entity_keywords",
-                 company_news.entity_keywords_daily(spark, work, run_date)),
-    ]
+def _companies(spark, root, work, first, last) -> Counts:
+    tables = read_table(spark, work, ARTICLES), read_table(spark, work, COMPANIES)
+    yield _publish(spark, work, "entity_sentiment", companies.entity_sentiment_runs(*tables, first, last))
+    yield _publish(spark, work, "entity_news", company_news.entity_news_runs(*tables, first, last))
+    yield _publish(spark, work, "entity_keywords", company_news.entity_keyword_runs(*tables, first, last))
 
 
-def _keywords(spark, root, work, run_date):
-    kw = (themes.etf_theme_keywords(spark, work, run_date)
-          .unionByName(themes.trending_keywords_daily(spark, work, run_date))
-          .unionByName(themes.esg_weekly_keywords(spark, work, run_date)))
-    products = (themes.etf_theme_products(spark, work, run_date)
-                .unionByName(themes.esg_weekly_products(spark, work, run_date)))
-    return [_publish(spark, work, "keywords", kw),
-            _publish(spark, work, "keyword_products", products)]
+def _keywords(spark, root, work, first, last) -> Counts:
+    themed = materialize(themes.theme_keyword_lists(spark, work, first, last))
+    esg = materialize(themes.esg_keyword_lists(spark, work, first, last))
+    yield _publish(spark, work, "keywords", themes.keyword_rows(themed, "ETF")
+                   .unionByName(themes.trending_keywords(spark, work, themed, first, last))
+                   .unionByName(themes.keyword_rows(esg, "ESG")))
+    yield _publish(spark, work, "keyword_products", themes.product_rows(themed, "ETF")
+                   .unionByName(themes.product_rows(esg, "ESG")))
 
 
-STEP_FUNCTIONS: dict[str, Callable] = {
+STEP_FUNCTIONS: dict[str, Callable[..., Counts]] = {
     "ingest": _ingest, "score": _score, "companies": _companies, "keywords": _keywords,
 }
 
 
 def run_dates(spark: SparkSession, root: str, work: str, dates: Sequence,
-              stop_after: tuple | None = None) -> DataFrame:
-    """Run the daily batch for each date in order; finished steps are skipped.
+              stop_after: str | None = None) -> DataFrame:
+    """Run the daily batch for every date of a range, each step once for all dates
+    that haven't finished it.
 
-    ``stop_after=(date, step)`` stops the run right after that step, as an
-    interrupted run would.  Returns the step log.
+    ``stop_after`` names an output; the run stops right after writing it, before its
+    step is recorded, as an interrupted run would.  Returns the step log.
     """
     prepare_work_root(spark, root, work)
-    for run_date in dates:
-        for step in STEPS:
-            if not finished(spark, work, run_date, step):
-                counts = STEP_FUNCTIONS[step](spark, root, work, run_date)
-                _record(spark, work, run_date, step, counts)
-            if stop_after is not None and (as_date(stop_after[0]), stop_after[1]) == (
-                    as_date(run_date), step):
-                raise BatchStopped(f"stopped after {step} of {run_date}")
+    for step in STEPS:
+        pending = unfinished(spark, work, dates, step)
+        if not pending:
+            continue
+        counts = []
+        for count in STEP_FUNCTIONS[step](spark, root, work, pending[0], pending[-1]):
+            counts.append(count)
+            if count[0] == stop_after:
+                raise BatchStopped(f"stopped after writing {stop_after}")
+        _record(spark, work, pending, step, counts)
     return step_log(spark, work)
 
 
@@ -200,20 +215,20 @@ def daily_batch_run(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -
 
 
 def backfill_date_range(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
-    """Every run date of a range (by default of all stored days), in order, into one
-    set of published tables."""
+    """Every run date of a range (by default of all stored days) into one set of
+    published tables, one job per step and output."""
     work = scratch_path(spark, "backfill")
     run_dates(spark, root, work, backfill_dates(spark, root, first, last))
     return published_summary(spark, work)
 
 
 def resume_after_stop(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
-    """A backfill stopped after scoring its second date, then restarted on the
+    """A backfill stopped with its company reports half published, then restarted on the
     same work folder; the published tables end as after one clean run."""
     work = scratch_path(spark, "resume")
     dates = backfill_dates(spark, root, first, last)
     try:
-        run_dates(spark, root, work, dates, stop_after=(dates[:2][-1], "score") if dates else None)
+        run_dates(spark, root, work, dates, stop_after="entity_news")
     except BatchStopped:
         pass
     run_dates(spark, root, work, dates)

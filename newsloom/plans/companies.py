@@ -45,6 +45,28 @@ FROM companies
 # Sentiment per company over a trailing window of days
 # --------------------------------------------------------------------------
 
+# Column of the batch's article table: the first run date that knows the row (null: all do).
+AVAILABLE_FROM = "available_from"
+
+
+def known_columns(articles: DataFrame, *columns: str) -> list[str]:
+    """``columns``, and when a row became available if the table tells."""
+    return [*columns, *[c for c in articles.columns if c == AVAILABLE_FROM]]
+
+
+def with_run_dates(rows: DataFrame, first_run, last_run, window_days: int) -> DataFrame:
+    """Each row once per run date in the range whose window, the ``window_days`` days
+    before it, holds the row's news_day.  Rows that came later are left out, so a
+    range gives each run date what a run on that date alone would see."""
+    runs = F.explode(F.sequence(F.date_add("news_day", 1), F.date_add("news_day", window_days)))
+    out = rows.withColumn("run_date", runs).filter(
+        F.col("run_date").between(F.lit(as_date(first_run)), F.lit(as_date(last_run))))
+    if AVAILABLE_FROM in rows.columns:
+        out = out.filter(F.col(AVAILABLE_FROM).isNull() | (F.col(AVAILABLE_FROM) <= F.col("run_date")))
+        out = out.drop(AVAILABLE_FROM)
+    return out
+
+
 def entity_sentiment_runs(articles: DataFrame, companies: DataFrame, first_run, last_run,
                           window_days: int = 3, day_offset: int = 1,
                           min_mentions: int = 3) -> DataFrame:
@@ -66,16 +88,12 @@ def entity_sentiment_runs(articles: DataFrame, companies: DataFrame, first_run,
     window = distinct_rows(
         articles.filter(F.col("news_day").between(F.lit(lo_day), F.lit(hi_day))
                         & (F.col("body") != "blank")),
-        keep=["news_day", "title_terms", "score"])
-    runs = F.explode(F.sequence(F.date_add("news_day", 1), F.date_add("news_day", window_days)))
-    in_range = F.col("run_date").between(F.lit(first), F.lit(last))
-
-    fanned = window.withColumn("run_date", runs).filter(in_range)
+        keep=known_columns(articles, "news_day", "title_terms", "score"))
+    fanned = with_run_dates(window, first, last, window_days)
     bounds = fanned.groupBy("run_date").agg(F.min("score").alias("lo"), F.max("score").alias("hi"))
 
     names = company_names(companies).select("name")
-    mentions = (match_entities(window, names)
-                .withColumn("run_date", runs).filter(in_range)
+    mentions = (with_run_dates(match_entities(window, names), first, last, window_days)
                 .groupBy("run_date", "name")
                 .agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("m"))
                 .filter((F.col("n") >= min_mentions) & F.col("m").isNotNull()))

@@ -31,12 +31,13 @@ from newsloom.sources.sinks import insert_new
 
 def read_pages(spark: SparkSession, root: str, section: str | None = None,
                batch_day=None) -> DataFrame:
-    """Stored pages, optionally of one section and batch day."""
+    """Stored pages, optionally of one section and of one batch day or a range (first, last)."""
     pages = read_table(spark, root, PAGES)
     if section is not None:
         pages = pages.filter(F.col("section") == section)
     if batch_day is not None:
-        pages = pages.filter(F.col("batch_day") == F.lit(as_date(batch_day)))
+        first, last = batch_day if isinstance(batch_day, tuple) else (batch_day, batch_day)
+        pages = pages.filter(F.col("batch_day").between(F.lit(as_date(first)), F.lit(as_date(last))))
     return pages
 
 

@@ -19,8 +19,9 @@ from newsloom.operators.scaling import minmax_scale
 from newsloom.operators.surface import recover_surface
 from newsloom.operators.tfidf import rank_terms, remove_stop_words, tfidf_scores
 from newsloom.plans.articles import ESG_TERMS, FUND_TERM
-from newsloom.sources.tables import ARTICLES, ESG_TERMS as ESG_TABLE, FUND_PRODUCTS, as_date, \
-    read_table, stop_list
+from newsloom.plans.companies import known_columns, with_run_dates
+from newsloom.sources.tables import ARTICLES, ESG_TERMS as ESG_TABLE, FUND_PRODUCTS, \
+    WORD_TAGS, as_date, read_table, stop_list
 
 DEFAULT_RUN_DATE = "2024-03-15"
 VOCABULARY = 50
@@ -54,43 +55,55 @@ def _weekday(day_col: str = "news_day") -> Column:
     return F.dayofweek(day_col).between(2, 6)
 
 
+def other_words(tags: DataFrame) -> DataFrame:
+    """Words that the part-of-speech dictionary only knows as something else than a
+    noun or a foreign word, lower-cased as keywords are."""
+    noun = F.col("tag").startswith("NN") & (F.col("tag") != "NNBC") | (F.col("tag") == "SL")
+    return (tags.groupBy(F.lower("word").alias("term")).agg(F.max(noun).alias("noun"))
+            .filter(~F.col("noun")).select("term"))
+
+
 def _docs(rows: DataFrame, spark: SparkSession, root: str, terms_col: str = "title_terms"
           ) -> DataFrame:
-    # Nouns and foreign words of two characters or more; a rewrite can leave less.
+    # Words of two characters or more; a rewrite can leave less.
     docs = rows.withColumn("tokens", F.filter(
         split_words(F.lower(terms_col)), lambda t: (F.length(t) > 1) & t.rlike("[가-힣a-z]")))
     return remove_stop_words(docs, "tokens", stop_list(spark, root, "noun"))
 
 
-def _scored_terms(docs: DataFrame, k: int, offset: float) -> DataFrame:
+def _scored_terms(docs: DataFrame, root: str, k: int, offset: float) -> DataFrame:
     group = ["group_day"]
-    ranked = rank_terms(tfidf_scores(docs, group, "doc_id", "tokens", k), group)
+    without = other_words(read_table(docs.sparkSession, root, WORD_TAGS))
+    ranked = rank_terms(tfidf_scores(docs, group, "doc_id", "tokens", k, without=without), group)
     return minmax_scale(ranked, "score", group, "scaled", offset=offset, factor=100.0)
 
 
-def day_rows(articles: DataFrame, run_date, weekdays_only: bool = True) -> DataFrame:
-    """Distinct rows of the data day (run_date - 1); none when it is a weekend day."""
-    d = as_date(run_date) - dt.timedelta(days=1)
-    rows = articles.filter(F.col("news_day") == F.lit(d))
+def day_rows(articles: DataFrame, first_run, last_run=None, weekdays_only: bool = True) -> DataFrame:
+    """Distinct rows of the data days (run date - 1) of a range; none of weekend days."""
+    first, last = as_date(first_run), as_date(last_run or first_run)
+    rows = articles.filter(F.col("news_day").between(F.lit(first - dt.timedelta(days=1)),
+                                                     F.lit(last - dt.timedelta(days=1))))
     if weekdays_only:
         rows = rows.filter(_weekday())
-    return distinct_rows_with_id(rows, keep=[
-        "section", "article_id", "news_day", "published_at", "title", "title_terms",
-        "body_terms"]).withColumn("group_day", F.col("news_day"))
+    rows = distinct_rows_with_id(rows, keep=known_columns(
+        articles, "section", "article_id", "news_day", "published_at", "title", "title_terms",
+        "body_terms"))
+    return with_run_dates(rows, first, last, 1).drop("run_date").withColumn("group_day", F.col("news_day"))
 
 
-def theme_keyword_lists(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Fund-theme keywords of the data day with their kept products (arrays).
+def theme_keyword_lists(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE,
+                        last_run=None) -> DataFrame:
+    """Fund-theme keywords of each data day with their kept products (arrays).
 
     Articles whose raw title names funds; their headline tokens are rewritten,
     then only those whose body tokens also name funds are counted.  Surface
     forms come from the title-matched articles.
     """
-    rows = day_rows(read_table(spark, root, ARTICLES), run_date)
+    rows = day_rows(read_table(spark, root, ARTICLES), run_date, last_run)
     titled = (rows.filter(F.col("title").contains(FUND_TERM))
               .withColumn("terms_rw", rewrite_substrings("title_terms", FUND_TITLE_REWRITES)))
     docs = _docs(titled.filter(F.col("body_terms").contains(FUND_TERM)), spark, root, "terms_rw")
-    scored = _scored_terms(docs, VOCABULARY, offset=0.05)
+    scored = _scored_terms(docs, root, VOCABULARY, offset=0.05)
     surfaced = recover_surface(scored, titled, ["group_day"], terms_col="terms_rw")
     kw = surfaced.filter(F.col("surface") != F.lit(FUND_TERM.lower())).select(
         "group_day", "rank", F.col("surface").alias("keyword"), F.col("scaled").alias("score"))
@@ -104,48 +117,67 @@ def theme_keyword_lists(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DAT
             .filter(F.col("_n") <= THEME_KEYWORDS).drop("_n"))
 
 
-def etf_theme_keywords(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Weekday fund-theme keywords with at least two catalogue products each."""
-    lists = theme_keyword_lists(spark, root, run_date)
-    return lists.select(F.col("group_day").alias("day"), F.lit("ETF").alias("type"), "keyword",
+def keyword_rows(lists: DataFrame, kind: str) -> DataFrame:
+    """Keywords with their product lists, as the keyword table holds them."""
+    return lists.select(F.col("group_day").alias("day"), F.lit(kind).alias("type"), "keyword",
                         "score", *joined_lists())
 
 
-def etf_theme_products(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+def product_rows(lists: DataFrame, kind: str) -> DataFrame:
+    """One row per keyword and linked product."""
+    return unnest_products(lists, by=["group_day", "keyword"]).select(
+        F.col("group_day").alias("day"), F.lit(kind).alias("type"), "keyword",
+        "product_code", "fund_code", "product_name")
+
+
+def etf_theme_keywords(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE,
+                       last_run=None) -> DataFrame:
+    """Weekday fund-theme keywords with at least two catalogue products each."""
+    return keyword_rows(theme_keyword_lists(spark, root, run_date, last_run), "ETF")
+
+
+def etf_theme_products(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE,
+                       last_run=None) -> DataFrame:
     """One row per fund-theme keyword and linked product."""
-    rows = unnest_products(theme_keyword_lists(spark, root, run_date), by=["group_day", "keyword"])
-    return rows.select(F.col("group_day").alias("day"), F.lit("ETF").alias("type"), "keyword",
-                       "product_code", "fund_code", "product_name")
+    return product_rows(theme_keyword_lists(spark, root, run_date, last_run), "ETF")
 
 
-def trending_keywords_daily(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """The data day's general headline keywords ranked 2 to 7, minus fund-theme keywords."""
-    rows = day_rows(read_table(spark, root, ARTICLES), run_date)
-    scored = _scored_terms(_docs(rows, spark, root), VOCABULARY, offset=0.0)
+def trending_keywords(spark: SparkSession, root: str, themed: DataFrame, run_date, last_run=None
+                      ) -> DataFrame:
+    """Each data day's general headline keywords ranked 2 to 7, without those of ``themed``."""
+    rows = day_rows(read_table(spark, root, ARTICLES), run_date, last_run)
+    scored = _scored_terms(_docs(rows, spark, root), root, VOCABULARY, offset=0.0)
     surfaced = recover_surface(scored, rows, ["group_day"])
     lo, hi = TRENDING_RANKS
     picked = surfaced.filter(F.col("rank").between(lo, hi))
-    themed = theme_keyword_lists(spark, root, run_date).select(
-        "group_day", F.col("keyword").alias("surface"))
+    themed = themed.select("group_day", F.col("keyword").alias("surface"))
     kept = picked.join(themed, ["group_day", "surface"], "left_anti")
     return kept.select(F.col("group_day").alias("day"), F.lit("ETF").alias("type"),
                        F.col("surface").alias("keyword"), F.col("scaled").alias("score"),
                        *[F.lit(None).cast("string").alias(c) for c in KEYWORD_COLUMNS[4:]])
 
 
-def esg_keyword_lists(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """ESG keywords of the seven days before ``run_date`` with their products."""
-    d = as_date(run_date)
-    first, last = d - dt.timedelta(days=7), d - dt.timedelta(days=1)
-    arts = read_table(spark, root, ARTICLES).filter(
-        F.col("news_day").between(F.lit(first), F.lit(last)))
-    rows = distinct_rows_with_id(arts, keep=["title_terms", "body_terms"]).withColumn(
-        "group_day", F.lit(first))
+def trending_keywords_daily(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE,
+                            last_run=None) -> DataFrame:
+    """The data day's general headline keywords ranked 2 to 7, minus fund-theme keywords."""
+    themed = theme_keyword_lists(spark, root, run_date, last_run)
+    return trending_keywords(spark, root, themed, run_date, last_run)
+
+
+def esg_keyword_lists(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE,
+                      last_run=None) -> DataFrame:
+    """ESG keywords of the seven days before each run date with their products."""
+    first, last = as_date(run_date), as_date(last_run or run_date)
+    arts = read_table(spark, root, ARTICLES)
+    rows = arts.filter(F.col("news_day").between(F.lit(first - dt.timedelta(days=7)),
+                                                 F.lit(last - dt.timedelta(days=1))))
+    rows = distinct_rows_with_id(rows, keep=known_columns(arts, "news_day", "title_terms", "body_terms"))
+    rows = with_run_dates(rows, first, last, 7).withColumn("group_day", F.date_sub("run_date", 7))
     rows = rows.filter(contains_any("body_terms", ESG_TERMS)).withColumn(
         "terms_rw", rewrite_substrings("title_terms", ESG_TITLE_REWRITES))
-    scored = _scored_terms(_docs(rows, spark, root, "terms_rw"), ESG_VOCABULARY, offset=0.05)
+    scored = _scored_terms(_docs(rows, spark, root, "terms_rw"), root, ESG_VOCABULARY, offset=0.05)
     allowed = read_table(spark, root, ESG_TABLE).select(F.col("word").alias("term")).distinct()
-    kw = (scored.join(F.broadcast(allowed), "term", "left_semi")
+    kw = (scored.join(allowed, "term", "left_semi")
           .filter(F.col("term") != F.lit("esg"))
           .select("group_day", "rank", F.col("term").alias("keyword"), F.col("scaled").alias("score")))
     linked = product_lists(match_products(kw, read_table(spark, root, FUND_PRODUCTS),
@@ -155,15 +187,13 @@ def esg_keyword_lists(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE)
     return out.withColumn("keyword", rewrite_values("keyword", ESG_KEYWORD_REPAIRS))
 
 
-def esg_weekly_keywords(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+def esg_weekly_keywords(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE,
+                        last_run=None) -> DataFrame:
     """Weekly ESG keywords from the allow list with at least two products each."""
-    return esg_keyword_lists(spark, root, run_date).select(
-        F.col("group_day").alias("day"), F.lit("ESG").alias("type"), "keyword", "score",
-        *joined_lists())
+    return keyword_rows(esg_keyword_lists(spark, root, run_date, last_run), "ESG")
 
 
-def esg_weekly_products(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+def esg_weekly_products(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE,
+                        last_run=None) -> DataFrame:
     """One row per weekly ESG keyword and linked product."""
-    rows = unnest_products(esg_keyword_lists(spark, root, run_date), by=["group_day", "keyword"])
-    return rows.select(F.col("group_day").alias("day"), F.lit("ESG").alias("type"), "keyword",
-                       "product_code", "fund_code", "product_name")
+    return product_rows(esg_keyword_lists(spark, root, run_date, last_run), "ESG")

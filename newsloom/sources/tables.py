@@ -22,9 +22,12 @@ SEED_LEXICON = "seed_lexicon"
 FUND_PRODUCTS = "fund_products"
 ESG_TERMS = "esg_terms"
 STOP_WORDS = "stop_words"
+WORD_TAGS = "word_tags"
+REPRINTS = "news_reprints"
+QUOTES = "stock_quotes"
 
 ALL_TABLES = (ARTICLES, PAGES, SCORE_UPDATES, COMPANIES, WORD_VECTORS, SEED_LEXICON,
-              FUND_PRODUCTS, ESG_TERMS, STOP_WORDS)
+              FUND_PRODUCTS, ESG_TERMS, STOP_WORDS, WORD_TAGS, REPRINTS, QUOTES)
 
 
 def table_path(root: str, name: str) -> str:

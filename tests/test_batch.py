@@ -10,6 +10,8 @@ from newsloom.session import scratch_path
 from newsloom.sources.tables import read_table
 from tests.oracle import assert_same
 
+DATES = ["2024-02-14", "2024-02-15"]
+
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_publish_entity_reports(spark, request, which):
@@ -36,19 +38,30 @@ def _tables(spark, work):
     return out
 
 
-def test_resume_equals_clean_run(spark, sf001):
-    dates = ["2024-03-14", "2024-03-15"]
-    clean = scratch_path(spark, "clean")
-    log = batch.run_dates(spark, sf001, clean, dates)
+@pytest.fixture(scope="module")
+def one_run(spark, sf001):
+    work = scratch_path(spark, "range")
+    log = batch.run_dates(spark, sf001, work, DATES)
     assert {r.step for r in log.collect()} == set(batch.STEPS)
+    return work
+
+
+def test_a_range_equals_single_dates(spark, sf001, one_run):
+    single = scratch_path(spark, "single")
+    for date in DATES:
+        batch.run_dates(spark, sf001, single, [date])
+    assert _tables(spark, one_run) == _tables(spark, single)
+
+
+def test_resume_equals_clean_run(spark, sf001, one_run):
     stopped = scratch_path(spark, "stopped")
     with pytest.raises(batch.BatchStopped):
-        batch.run_dates(spark, sf001, stopped, dates, stop_after=("2024-03-15", "score"))
-    batch.run_dates(spark, sf001, stopped, dates)
-    assert _tables(spark, clean) == _tables(spark, stopped)
+        batch.run_dates(spark, sf001, stopped, DATES, stop_after="entity_news")
+    batch.run_dates(spark, sf001, stopped, DATES)
+    assert _tables(spark, one_run) == _tables(spark, stopped)
     # Running the finished dates again publishes nothing new.
-    batch.run_dates(spark, sf001, clean, dates)
-    assert _tables(spark, clean) == _tables(spark, stopped)
+    batch.run_dates(spark, sf001, stopped, DATES)
+    assert _tables(spark, one_run) == _tables(spark, stopped)
 
 
 def test_backfills_cover_every_stored_day(spark, sf001, monkeypatch):

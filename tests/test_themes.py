@@ -51,3 +51,14 @@ def test_esg_keywords_are_allowed_and_linked(spark, sf001):
         assert r.keyword in allowed and r.keyword != "esg"
         if r.keyword in linked:
             assert r.product_codes == linked[r.keyword].product_codes
+
+
+def test_no_keyword_is_known_as_another_kind_of_word(spark, sf001):
+    tags = {}
+    for r in read_table(spark, sf001, "word_tags").collect():
+        tags.setdefault(r.word.lower(), set()).add(r.tag)
+    first, last = "2024-02-10", "2024-02-20"
+    found = {r.keyword.lower() for job in (t.trending_keywords_daily, t.etf_theme_keywords)
+             for r in job(spark, sf001, first, last).collect()}
+    assert len(found) > 6
+    assert all(tags.get(w, {"NNG"}) & {"NNG", "NNP", "SL"} for w in found)
