@@ -10,6 +10,8 @@ entities are left undecoded.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import re
 
 from pyspark.sql import Column
@@ -47,13 +49,40 @@ def element_text(html: str | Column, tag: str, attr: str, value: str) -> Column:
     return F.when(h.rlike(pattern), strip_tags(F.regexp_extract(h, pattern, 1)))
 
 
-def open_ended_text(html: str | Column, tag: str, attr: str, value: str,
-                    stop: str = r"<script\b") -> Column:
-    """Text of the first matching element up to its closing tag or, when the
-    element is left open, up to the first ``stop`` pattern (or the page end)."""
-    pattern = rf"(?is){open_tag(tag, attr, value)}(.*?)(?:</{tag}\s*>|{stop}|\z)"
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def container_text(html: str | Column, tag: str, attr: str, value: str) -> Column:
+    """Text of the first matching element up to its own closing tag, past nested
+    elements of the same kind and without inner scripts; an element that is left
+    open ends at the first script (or the page's end).  Null when there is none."""
     h = _c(html)
-    return F.when(h.rlike(pattern), strip_tags(F.regexp_extract(h, pattern, 1)))
+    opening = "(?is)" + open_tag(tag, attr, value)
+    start, end = F.lit(f"<{tag}"), F.lit(f"</{tag}")
+
+    def inner(rest: Column) -> Column:
+        # Each piece begins with an opening or closing tag, but for the first.
+        pieces = F.split(F.regexp_replace(rest, r"(?is)<script\b.*?</script\s*>", ""),
+                         rf"(?i)(?=<{tag}\b|</{tag}\s*>)")
+        return _with(pieces, lambda p: closed(rest, p))
+
+    def closed(rest: Column, pieces: Column) -> Column:
+        def step(state: Column, piece: Column) -> Column:
+            low = F.lower(F.substring(piece, 1, len(tag) + 2))
+            depth = state["depth"] + F.when(low.startswith(end), -1).when(low.startswith(start), 1).otherwise(0)
+            inside = (state["depth"] > 0) & (depth > 0)
+            return F.struct(F.when(state["depth"] > 0, depth).otherwise(0).alias("depth"),
+                            (state["kept"] + inside.cast("int")).alias("kept"))
+
+        state = F.aggregate(pieces, F.struct(F.lit(1).alias("depth"), F.lit(0).alias("kept")), step)
+        return _with(state, lambda found: F.when(
+            found["depth"] == 0, F.array_join(F.slice(pieces, 1, found["kept"]), "")).otherwise(
+            F.regexp_extract(rest, r"(?is)\A(.*?)(?:<script\b|\z)", 1)))
+
+    rest = F.regexp_extract(h, opening + "(.*)", 1)
+    return F.when(h.rlike(opening), strip_tags(_with(rest, inner)))
 
 
 # An attribute value in any of the three HTML spellings: "x", 'x' or x.

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.functions.html import (all_element_attrs, element_attr, element_text,
-                                     has_element, link_texts, open_ended_text)
+from newsloom.functions.html import (all_element_attrs, container_text, element_attr, element_text,
+                                     has_element, link_texts)
 from newsloom.functions.text import parse_count, parse_local_time, strip_title_tags
 from newsloom.operators.rows import distinct_rows, pick_per_key
 
@@ -96,7 +96,7 @@ def article_fields(articles: DataFrame) -> DataFrame:
         element_text(html, "h2", "id", "headline").alias("title"),
         element_text(html, "span", "class", "stamp").alias("date_text"),
         element_attr(html, "a", "class", "origin", "href").alias("origin_url"),
-        open_ended_text(html, "div", "id", "article-body").alias("body"))
+        container_text(html, "div", "id", "article-body").alias("body"))
 
 
 def _missing(c: Column) -> Column:

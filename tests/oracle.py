@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("news_articles", "news_pages", "score_updates", "companies", "word_vectors",
-          "seed_lexicon", "fund_products", "esg_terms", "stop_words")
+          "seed_lexicon", "fund_products", "esg_terms", "stop_words", "word_tags", "news_reprints", "stock_quotes")
 
 
 def duck_rows(root: str, sql: str):

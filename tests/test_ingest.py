@@ -172,3 +172,17 @@ def test_diamond_bullet_by_section(spark):
     df = spark.createDataFrame([("경제", "가◇나·다"), ("글로벌경제", "가◇나·다")], "s string, t string")
     got = [r[0] for r in df.select(clean_for_section(F.col("t"), F.col("s"))).collect()]
     assert got == ["가 나 다", "가◇나 다"]
+
+
+def test_bodies_are_whole(spark):
+    """Made-up pages: nested elements, inner scripts and a body that is left open."""
+    from newsloom.functions.html import container_text
+    start = '<p>x</p><DIV id="article-body">'
+    pages = {start + "one<div>two</div>three</div>four": "onetwothree",
+             start + "one<script>if (a</div>b)</script>two</div>": "onetwo",
+             start + "one<div class=a><div>two</div></div></DIV ><div>no</div>": "onetwo",
+             start + "left <b>open</b><script>x</script>more": "left open",
+             start + "left<div>open</div>too": "leftopentoo", start + "</div>after": "", "<p>none</p>": None}
+    rows = spark.createDataFrame([(h,) for h in pages], "html string")
+    got = rows.select("html", container_text("html", "div", "id", "article-body").alias("body")).collect()
+    assert {r.html: r.body for r in got} == pages
