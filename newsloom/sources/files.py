@@ -14,8 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 # Java's name for the Korean Windows code page; its "cp949" alias garbles
 # extended Hangul.
@@ -31,15 +33,18 @@ def with_file_order(df: DataFrame, ord_col: str = "ord") -> DataFrame:
 
 
 def read_dimension(spark: SparkSession, path: str, schema: str | None = None,
-                   ord_col: str = "ord") -> DataFrame:
-    """A UTF-8 CSV with a header, typed by ``schema``, with its file order kept."""
+                   ord_col: str = "ord", options: dict[str, str] | None = None) -> DataFrame:
+    """A UTF-8 CSV with a header, typed by ``schema``, with its file order kept.
+    ``options`` are further options of Spark's CSV reader."""
     reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = reader.options(**(options or {}))
     reader = reader.schema(schema) if schema else reader.option("inferSchema", False)
     return with_file_order(reader.csv(path), ord_col)
 
 
 def read_legacy_csv(spark: SparkSession, path: str, columns: Sequence[str | int] | None = None,
-                    charset: str = KOREAN_LEGACY_CHARSET, ord_col: str = "ord") -> DataFrame:
+                    charset: str = KOREAN_LEGACY_CHARSET, ord_col: str = "ord",
+                    options: dict[str, str] | None = None) -> DataFrame:
     """A CSV written in a legacy charset (CP949 by default), with file order.
 
     ``columns`` keeps columns by header name or by 0-based position.  Spark
@@ -49,8 +54,20 @@ def read_legacy_csv(spark: SparkSession, path: str, columns: Sequence[str | int]
     """
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-          .option("encoding", charset).csv(path))
+          .options(**(options or {})).option("encoding", charset).csv(path))
     if columns is not None:
         names = [df.columns[c] if isinstance(c, int) else c for c in columns]
         df = df.select(*names)
     return with_file_order(df, ord_col)
+
+
+@F.pandas_udf(BooleanType())
+def fits_legacy_charset(texts: pd.Series) -> pd.Series:
+    """Whether CP949 has every character of a text."""
+    def fits(text: str | None) -> bool:
+        try:
+            return text is None or text.encode("cp949") is not None
+        except UnicodeEncodeError:
+            return False
+
+    return texts.map(fits).astype(bool)
