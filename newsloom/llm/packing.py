@@ -25,6 +25,7 @@ from newsloom.llm.tokens import LITTLE, byte_level_encoder
 
 #: The start table (one row per task and length) is broadcast up to this many rows, 60 MB.
 MOST_STARTS = 2_500_000
+RANKS = ("_task", "_own")
 
 
 def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -62,6 +63,21 @@ def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, in
     return plan
 
 
+def with_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add _task, and _own: a piece's rank (from 0) among its task's pieces of that length."""
+    task, seen = TaskContext.get().partitionId(), Counter()
+    for batch in batches:
+        lengths = batch.column("length").to_numpy()
+        order = np.argsort(lengths, kind="stable")
+        values, first, counts = np.unique(lengths[order], return_index=True, return_counts=True)
+        own = np.empty(len(lengths), np.int64)
+        own[order] = np.arange(len(order)) + np.repeat([seen[v] for v in values] - first, counts)
+        seen.update(dict(zip(values, counts)))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(np.full(len(own), task, np.int32)), pa.array(own)],
+            [*batch.schema.names, *RANKS])
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
                      keep_ids: bool = True) -> DataFrame:
     """Each document's token ids plus ``end_id``, cut where longer than ``capacity``.
@@ -69,7 +85,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_
     One row per piece: doc_id, piece, start (the document's ids before it),
     length, ids_crc32 (of the ids as little-endian unsigned 32-bit numbers) and,
     if asked for, token_ids.  Only the first piece of a cut document may be
-    shorter than ``capacity``.  A null text counts as empty.
+    shorter than ``capacity``.  A null text counts as empty.  The ranks that
+    :func:`pack` needs are added in the same pass (_task and _own).
     """
     # Ids that are kept take as much memory as the text, several times over.
     most = SLICE_BYTES // 4 if keep_ids else SLICE_BYTES
@@ -100,28 +117,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_
     kind = docs.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["token_ids"] * keep_ids
     schema = (f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
-              + ", token_ids array<int>" * keep_ids)
-    return docs.select("doc_id", "text").mapInArrow(rows, schema)
-
-
-def numbered(pieces: DataFrame) -> DataFrame:
-    """Add _task, and _own: a piece's rank (from 0) among its task's pieces of that length."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
-            lengths = batch.column("length").to_numpy()
-            order = np.argsort(lengths, kind="stable")
-            values, first, counts = np.unique(lengths[order], return_index=True, return_counts=True)
-            own = np.empty(len(lengths), np.int64)
-            own[order] = np.arange(len(order)) + np.repeat([seen[v] for v in values] - first, counts)
-            seen.update(dict(zip(values, counts)))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(own), task, np.int32)), pa.array(own)],
-                [*batch.schema.names, "_task", "_own"])
-
-    schema = StructType([*pieces.schema.fields, StructField("_task", IntegerType()),
-                         StructField("_own", LongType())])
-    return pieces.mapInArrow(rows, schema)
+              + ", token_ids array<int>" * keep_ids + ", _task int, _own long")
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: with_ranks(rows(batches)), schema)
 
 
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
@@ -131,8 +128,12 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     more columns.  Each sequence is filled from offset 0 without gaps.  Repeated
     documents are separate pieces.  An empty table gives an empty one.
     """
-    columns = pieces.columns
-    pieces = stage(numbered(pieces), "pieces")
+    columns = [c for c in pieces.columns if c not in RANKS]
+    if len(columns) == len(pieces.columns):
+        schema = StructType([*pieces.schema.fields, StructField("_task", IntegerType()),
+                             StructField("_own", LongType())])
+        pieces = pieces.mapInArrow(with_ranks, schema)
+    pieces = stage(pieces, "pieces")
     before = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     starts = stage(pieces.groupBy("length", "_task").agg(F.count("*").alias("_n"))
                    .withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))), "starts")
