@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.common import stage
+from newsloom.llm.common import small, stage
 from newsloom.llm.metric_join import as_cells, join_cells, small_cells, with_sets
 from newsloom.llm.words import mix, shingles
 from newsloom.operators.components import components
@@ -113,7 +113,8 @@ def errors(left: str, right: str) -> Column:
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are alike by ``percent`` or more."""
+    """The pairs (a, b) of a stored table whose full shingle sets are alike by ``percent``
+    or more."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, second = None, None
         for batch in batches:
@@ -127,8 +128,11 @@ def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     texts = docs.select("id", "text")
-    return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("one")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
+    # Only texts that are in a pair are moved.
+    one = texts.select(F.col("id").alias("a"), F.col("text").alias("one")).join(small(pairs), "a")
+    other = texts.select(F.col("id").alias("b"), F.col("text").alias("other")).join(
+        small(stage(pairs.select("b").distinct(), "pair-ends")), "b")
+    return (one.join(other, "b")
             .select("a", "b", "one", "other").mapInArrow(rows, "a long, b long"))
 
 
@@ -169,6 +173,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5,
     stars = near(members.join(hubs, "bucket").filter("id != hub")
                  .select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct())
     stars = stars.groupBy("a").agg(F.min_by("b", F.struct("errors", "b")).alias("b"))
+    stars = stage(stars, "stars")
     links = stage(confirm(stars, texts, size, percent), "confirmed")
     labels = components(links)
 
