@@ -136,15 +136,22 @@ def assign_ids(accepted: DataFrame) -> DataFrame:
     first, ties by url; the id is the batch day as yyMMdd plus the position
     padded to four digits.
 
-    The window sorts one section-day in one task, which a day of news fits;
-    the numbering cannot be split without a global order inside the day.
+    Each minute is ranked by itself, after the articles of all later minutes
+    of its day, so no task sorts a whole day.
     """
-    w = Window.partitionBy("section", "batch_day").orderBy(F.col("published_at").desc(),
-                                                             F.col("url").asc())
-    pos = F.row_number().over(w)
-    return accepted.withColumn("position", pos).withColumn(
+    minute = ["section", "batch_day", "minute"]
+    rows = accepted.withColumn("minute", F.date_trunc("minute", "published_at"))
+    later = Window.partitionBy("section", "batch_day").orderBy(F.col("minute").desc())
+    before = (rows.groupBy(*minute).agg(F.count("*").alias("n"))
+              .select(*[F.col(c).alias(f"b_{c}") for c in minute],
+                      (F.sum("n").over(later) - F.col("n")).alias("before")))
+    within = Window.partitionBy(*minute).orderBy(F.col("published_at").desc(), F.col("url").asc())
+    same = [F.col(c).eqNullSafe(F.col(f"b_{c}")) for c in minute]
+    ranked = rows.withColumn("rank", F.row_number().over(within)).join(before, same)
+    return ranked.withColumn("position", (F.col("before") + F.col("rank")).cast("int")).withColumn(
         "article_id", F.concat(F.date_format("batch_day", "yyMMdd"),
-                               F.format_string("%04d", F.col("position"))))
+                               F.format_string("%04d", F.col("position")))).drop(
+        "minute", "rank", *before.columns)
 
 
 def headline_titles(checked: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.operators.rows import fits_broadcast, pick_per_key
@@ -23,17 +23,25 @@ LIST_SEPARATOR = " / "
 
 
 def match_products(keywords: DataFrame, products: DataFrame, by: Sequence[str] = ("keyword",),
-                   keyword_col: str = "keyword") -> DataFrame:
+                   keyword_col: str = "keyword",
+                   broadcast_rows: int = CATALOGUE_BROADCAST_LIMIT) -> DataFrame:
     """(by..., ord, product_code, product_name, fund_code) for each match.
 
-    The catalogue is a dimension of checked size and is broadcast; the
-    keyword side streams, so the join costs keywords x products tests.
+    A catalogue of a checked size is broadcast and every description tested.  A larger one
+    is joined by equality: a description holds a keyword exactly if one of its substrings
+    as long as some keyword is that keyword.
     """
     cat = products.filter(F.col("description").isNotNull()).select(
         "ord", "product_code", "product_name", "fund_code", "description")
-    if fits_broadcast(products, CATALOGUE_BROADCAST_LIMIT):
-        cat = F.broadcast(cat)
-    pairs = keywords.join(cat, F.col("description").contains(F.col(keyword_col)))
+    if fits_broadcast(products, broadcast_rows):
+        pairs = keywords.join(F.broadcast(cat), F.col("description").contains(F.col(keyword_col)))
+    else:
+        lengths = keywords.agg(F.collect_set(F.length(keyword_col)).alias("_lengths"))
+        pieces = F.array_distinct(F.flatten(F.transform("_lengths", lambda n: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length("description") - n + 1, F.lit(1))),
+            lambda i: F.substring(F.col("description"), i, n)))))
+        parts = cat.crossJoin(F.broadcast(lengths)).withColumn("_part", F.explode(pieces))
+        pairs = keywords.join(parts, F.col(keyword_col) == F.col("_part"))
     return pairs.select(*by, "ord", "product_code", "product_name", "fund_code")
 
 
@@ -48,10 +56,11 @@ def product_lists(matches: DataFrame, by: Sequence[str] = ("keyword",), top: int
     by = list(by)
     first = pick_per_key(matches, by + ["product_code", "fund_code"], [F.col("ord")],
                          latest=False, cols=["ord", "product_name"])
+    place = F.row_number().over(Window.partitionBy(*by).orderBy("ord", "product_code", "fund_code"))
+    first = first.withColumn("_place", place).filter(F.col("_place") <= top)
     lists = first.groupBy(*by).agg(F.array_sort(F.collect_list(
-        F.struct("ord", "product_code", "product_name", "fund_code"))).alias("_all"))
-    return (lists.select(*by, F.slice("_all", 1, top).alias("products"))
-            .withColumn("n_products", F.size("products").cast("int"))
+        F.struct("ord", "product_code", "product_name", "fund_code"))).alias("products"))
+    return (lists.withColumn("n_products", F.size("products").cast("int"))
             .filter(F.col("n_products") >= min_products))
 
 

@@ -23,10 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions import text as textfn
-from newsloom.functions.cleaning import clean_for_section, content_words, tag_tokens
+from newsloom.functions.cleaning import clean_for_section
 from newsloom.operators import pages as pg
-from newsloom.sources.tables import ARTICLES, PAGES, STOP_WORDS, as_date, read_table
+from newsloom.operators.rows import distinct_rows_with_id
+from newsloom.operators.tagging import content_words, tag_texts
+from newsloom.session import stage
 from newsloom.sources.sinks import insert_new
+from newsloom.sources.tables import ARTICLES, PAGES, STOP_WORDS, WORD_TAGS, as_date, read_table
 
 
 def read_pages(spark: SparkSession, root: str, section: str | None = None,
@@ -185,20 +188,23 @@ def tokenize_content_words(spark: SparkSession, root: str) -> DataFrame:
     """Content words of every distinct article row's title and body.
 
     The title goes through the cleaning chain first; the stored body is
-    already clean.  Words are tagged by the default analyzer and kept when
+    already clean.  Words are tagged by the dictionary and kept when
     their tag is a content tag, they are longer than one character and they
     are not on the title (or body) stop list.
     """
-    rows = (read_table(spark, root, ARTICLES)
-            .select("section", "article_id", "news_day", "title", "body").distinct())
-    rows = with_stop_lists(rows, spark, root)
-    title = clean_for_section(F.col("title"), F.col("section"))
-    return rows.select(
-        "section", "article_id", "news_day",
-        F.array_join(content_words(tag_tokens(title), F.col("_stop_title")), " ")
-        .alias("title_terms"),
-        F.array_join(content_words(tag_tokens(F.col("body")), F.col("_stop_body")), " ")
-        .alias("body_terms"))
+    keys = ["section", "article_id", "news_day"]
+    rows = distinct_rows_with_id(
+        read_table(spark, root, ARTICLES).select(*keys, "title", "body"), keep=[*keys, "title", "body"])
+    rows = rows.withColumn("title", clean_for_section("title", "section"))
+    return content_terms(spark, root, rows, ["doc_id", *keys]).drop("doc_id")
+
+
+def content_terms(spark: SparkSession, root: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` with the content words of title and body, joined by spaces."""
+    tagged = tag_texts(rows, keys, ["title", "body"], read_table(spark, root, WORD_TAGS))
+    return with_stop_lists(tagged, spark, root).select(
+        *keys, *[F.array_join(content_words(F.col(c), F.col(f"_stop_{c}")), " ").alias(f"{c}_terms")
+                 for c in ("title", "body")])
 
 
 # --------------------------------------------------------------------------
@@ -215,23 +221,22 @@ def ingest_articles(spark: SparkSession, root: str, section: str | None = None,
     """Article rows, shaped like the article table, from stored pages.
 
     Scores are left empty for the scoring job; ``stored_at`` is the article
-    page's fetch time.  The id window sorts one section-day per task.
+    page's fetch time.  Texts are cleaned once and stored, then tagged.
     """
     pages = read_pages(spark, root, section, batch_day)
     accepted = pg.assign_ids(pg.accepted_articles(pg.extract_articles(pages)))
     rows = accepted.join(pg.reactions(pages), ["section", "url"], "left")
-    rows = with_stop_lists(rows, spark, root)
     title = textfn.strip_title_tags(F.col("title"))
-    clean_title = clean_for_section(title, F.col("section"))
-    body = clean_for_section(F.col("body"), F.col("section"))
+    cleaned = stage(rows.select(
+        "page_id", "section", "article_id", "published_at", "origin_url", "fetched_at", "likes", "angry",
+        "publisher", title.alias("title"), clean_for_section(title, "section").alias("clean_title"),
+        clean_for_section("body", "section").alias("body")), "cleaned-articles")
+    terms = content_terms(spark, root, cleaned.select("page_id", F.col("clean_title").alias("title"), "body"),
+                          ["page_id"])
     null_d, null_i = F.lit(None).cast("double"), F.lit(None).cast("int")
-    return rows.select(
-        "article_id", "section", "published_at", title.alias("title"), body.alias("body"),
-        F.col("origin_url").alias("url"),
-        F.array_join(content_words(tag_tokens(clean_title), F.col("_stop_title")), " ")
-        .alias("title_terms"),
-        F.array_join(content_words(tag_tokens(body), F.col("_stop_body")), " ")
-        .alias("body_terms"),
+    return cleaned.join(terms, "page_id").select(
+        "article_id", "section", "published_at", "title", "body",
+        F.col("origin_url").alias("url"), "title_terms", "body_terms",
         null_d.alias("pos_mean"), null_d.alias("neg_mean"), null_d.alias("pos_sum"),
         null_d.alias("neg_sum"), null_i.alias("label"), null_d.alias("score"),
         "likes", "angry", "publisher", F.to_date("published_at").alias("news_day"),

@@ -73,6 +73,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it names it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def remove_scratch(spark: SparkSession, *paths: str) -> None:
+    """Remove folders that the calling job has made itself and needs no more."""
+    for path in paths:
+        files, at = file_system(spark, path)
+        files.delete(at, True)
+
+
 def stage(df, name: str):
     """Write ``df`` to the shared work folder and read it back.
 

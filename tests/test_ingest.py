@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from newsloom.functions.cleaning import clean_text, content_words, tag_tokens
+from newsloom.functions.cleaning import clean_text
+from newsloom.operators.tagging import content_words, noun_words, tag_texts
 from newsloom.operators import pages as pg
 from newsloom.plans import ingest as ing
 from tests.oracle import assert_same
@@ -128,25 +129,43 @@ def test_cleaning_chain(spark, text, expected):
     assert got == expected
 
 
-def test_content_words(spark):
-    df = spark.createDataFrame([("삼성전자가 “반도체를” 늘린다 ETF이 1,234 뉴스 a",)], "t string")
+TAGS = [("여의도", "NNP"), ("여의", "NNG"), ("도", "JX"), ("도", "NNBC"), ("늘린다", "VV+EF"), ("빨리", "MAG"),
+        ("와", "JC"), ("ETF", "SL"), ("상승", "XR"), ("상승", "NNG"), (None, "NNG"), ("서로", None)]
+
+
+def _tagged(spark, texts):
+    docs = spark.createDataFrame([(i, t, "ETF") for i, t in enumerate(texts)], "id int, a string, b string")
+    return tag_texts(docs, ["id"], ["a", "b"], spark.createDataFrame(TAGS, "word string, tag string"))
+
+
+def test_words_are_split_by_the_dictionary(spark):
+    rows = _tagged(spark, ["여의도 여의도도 상승과 “반도체를” 늘린다!", None, " ", "도 1,234 abc에서 ※ 상승 상승"])
+    got = {r.id: [tuple(t) for t in r.a] for r in rows.collect()}
+    assert got == {
+        0: [("여의도", "NNP"), ("여의도", "NNP"), ("도", "J"), ("상승", "NNG"), ("과", "J"), ("반도체", "NNG"),
+            ("를", "J"), ("늘린다", "VV+EF")],
+        1: [], 2: [],
+        3: [("도", "NNBC"), ("1,234", "SN"), ("abc", "SL"), ("에서", "J"), ("상승", "NNG"), ("상승", "NNG")]}
+    assert all([tuple(t) for t in r.b] == [("ETF", "SL")] for r in rows.collect())
+
+
+def test_content_words_and_nouns(spark):
+    rows = _tagged(spark, ["삼성전자가 “반도체를” 빨리 늘린다 ETF이 1,234 뉴스 a"])
     stop = F.array(F.lit("뉴스"))
-    got = df.select(content_words(tag_tokens(F.col("t")), stop)).first()[0]
-    assert got == ["삼성전자", "반도체", "늘린다", "ETF"]
+    got = rows.select(content_words(F.col("a"), stop).alias("c"), noun_words(F.col("a"), stop).alias("n")).first()
+    assert got.c == ["삼성전자", "반도체", "빨리", "ETF"]
+    assert got.n == ["삼성전자", "반도체", "ETF"]
 
 
-def test_tokenizer_agrees_with_stored_terms(spark, sf001):
-    """Held-out check: the default analyzer, without stop lists, reproduces the
-    stored term lists of most titles and bodies."""
+def test_tagging_agrees_with_stored_terms(spark, sf001):
+    """Without stop lists the dictionary gives the stored terms of nearly all titles and bodies."""
     rows = (ing.read_table(spark, sf001, "news_articles")
             .select("title", "body", "title_terms", "body_terms").distinct())
-    mine = rows.select(
-        (F.array_join(content_words(tag_tokens("title")), " ") == F.col("title_terms"))
-        .cast("double").alias("t"),
-        (F.array_join(content_words(tag_tokens("body")), " ") == F.col("body_terms"))
-        .cast("double").alias("b"))
-    t, b = mine.select(F.avg("t"), F.avg("b")).first()
-    assert t >= 0.9 and b >= 0.7, (t, b)
+    tags = ing.read_table(spark, sf001, "word_tags")
+    tagged = tag_texts(rows, ["title_terms", "body_terms"], ["title", "body"], tags)
+    same = [F.avg((F.array_join(content_words(F.col(c)), " ") == F.col(f"{c}_terms")).cast("double"))
+            for c in ("title", "body")]
+    assert min(tagged.select(*same).first()) >= 0.95
 
 
 def test_stop_lists_apply(spark, sf001):
