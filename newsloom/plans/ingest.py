@@ -27,7 +27,7 @@ from newsloom.functions.cleaning import clean_for_section
 from newsloom.operators import pages as pg
 from newsloom.operators.rows import distinct_rows_with_id
 from newsloom.operators.tagging import content_words, tag_texts
-from newsloom.session import stage
+from newsloom.session import scratch_path, stage
 from newsloom.sources.sinks import insert_new
 from newsloom.sources.tables import ARTICLES, PAGES, STOP_WORDS, WORD_TAGS, as_date, read_table
 
@@ -115,15 +115,15 @@ def article_rejects(spark: SparkSession, root: str) -> DataFrame:
         "page_id", "section", "batch_day", "url", "reason")
 
 
-def page_fetch_failures(spark: SparkSession, root: str) -> DataFrame:
-    """Stored article pages that cannot give an article, with the reason."""
-    return article_rejects(spark, root)
+def page_fetch_failures(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Stored article pages that cannot give an article, with the reason.
 
-
-def quarantine_failures(spark: SparkSession, root: str, target: str) -> dict[str, int]:
-    """Append newly failed pages to the quarantine table at ``target``
-    (keyed by page id, so a rerun adds nothing)."""
-    return insert_new(spark, page_fetch_failures(spark, root), target, ["page_id"])
+    Those not yet in the table at ``quarantine`` (by default a new one in the work folder)
+    are appended to it by page id, so a rerun adds nothing.
+    """
+    failures = stage(article_rejects(spark, root), "failed-pages")
+    insert_new(spark, failures, quarantine or scratch_path(spark, "quarantine"), ["page_id"])
+    return failures
 
 
 def extract_reactions(spark: SparkSession, root: str) -> DataFrame:
@@ -243,9 +243,16 @@ def ingest_articles(spark: SparkSession, root: str, section: str | None = None,
         F.col("fetched_at").alias("stored_at"))
 
 
-def ingest_news_day(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored section and batch day turned into article rows."""
-    return ingest_articles(spark, root)
+def ingest_news_day(spark: SparkSession, root: str, target: str | None = None,
+                    section: str | None = None, batch_day=None) -> DataFrame:
+    """The article table at ``target`` after appending the articles of stored pages.
+
+    Without ``target`` a new table is made in the work folder; without ``section`` and
+    ``batch_day`` all stored pages are taken.
+    """
+    target = target or scratch_path(spark, "ingested-articles")
+    append_ingested(spark, root, target, section, batch_day)
+    return spark.read.parquet(target).select(*ARTICLE_COLUMNS)
 
 
 def append_ingested(spark: SparkSession, root: str, target: str, section: str | None = None,

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.charset import repair_charset
 from newsloom.operators.rows import distinct_rows, pick_per_key
-from newsloom.session import scratch_path
+from newsloom.session import scratch_path, stage
 from newsloom.sources.sinks import update_by_key
 from newsloom.sources.snapshots import read_snapshot, select_snapshot, write_snapshot
-from newsloom.sources.tables import ARTICLES, SCORE_UPDATES, as_date, read_table
+from newsloom.sources.tables import ARTICLES, SCORE_UPDATES, as_date, copied_articles, read_table
 
 log = logging.getLogger(__name__)
 
@@ -56,8 +56,7 @@ def apply_score_updates(spark: SparkSession, root: str) -> DataFrame:
 
     The merge rewrites a copy in the work folder; the given table stays as it is.
     """
-    target = scratch_path(spark, "updated-articles")
-    read_table(spark, root, ARTICLES).write.partitionBy("news_day").parquet(target)
+    target = copied_articles(spark, root)
     rewrite_scores(spark, read_table(spark, root, SCORE_UPDATES), target)
     return spark.read.parquet(target).select(
         "article_id", "section", "stored_at", *SCORE_COLS[:4], "label", "score")
@@ -138,17 +137,16 @@ def repaired_titles(articles: DataFrame) -> DataFrame:
         (F.col("_t.ok") & F.col("_tt.ok")).alias("ok"))
 
 
-def repair_mojibake(spark: SparkSession, root: str) -> DataFrame:
-    """Titles repaired from EUC-KR-read-as-Latin-1; rows that cannot be repaired dropped."""
-    return repaired_titles(read_table(spark, root, ARTICLES)).filter("ok").drop("ok")
+def repair_mojibake(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """Titles repaired from EUC-KR-read-as-Latin-1.
 
-
-def mojibake_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """The rows :func:`repair_mojibake` drops, for the quarantine report."""
-    arts = read_table(spark, root, ARTICLES)
-    bad = repaired_titles(arts).filter(~F.col("ok")).select("section", "article_id", "stored_at")
-    return distinct_rows(arts, keep=["section", "article_id", "stored_at", "title", "title_terms"]) \
-        .join(bad, ["section", "article_id", "stored_at"], "left_semi")
+    Rows that can't be repaired are written to ``rejects`` (by default a new table in the
+    work folder) instead.
+    """
+    checked = stage(repaired_titles(read_table(spark, root, ARTICLES)), "repaired-titles")
+    checked.filter("not ok").drop("ok", "repaired").write.mode("append").parquet(
+        rejects or scratch_path(spark, "unrepaired-titles"))
+    return checked.filter("ok").drop("ok")
 
 
 DEFAULT_SNAPSHOT_DAY = "2024-03-14"

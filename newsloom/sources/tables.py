@@ -13,6 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.session import scratch_path
+
 ARTICLES = "news_articles"
 PAGES = "news_pages"
 SCORE_UPDATES = "score_updates"
@@ -69,3 +71,10 @@ def stop_list(spark: SparkSession, root: str, list_name: str) -> DataFrame:
     return (read_table(spark, root, STOP_WORDS)
             .filter(F.col("list") == list_name)
             .select("word").distinct())
+
+
+def copied_articles(spark: SparkSession, root: str) -> str:
+    """Path of a new copy of the article table, split by news day, for a job to update."""
+    path = scratch_path(spark, "articles")
+    read_table(spark, root, ARTICLES).write.partitionBy("news_day").parquet(path)
+    return path

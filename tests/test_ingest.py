@@ -9,6 +9,7 @@ from newsloom.functions.cleaning import clean_text
 from newsloom.operators.tagging import content_words, noun_words, tag_texts
 from newsloom.operators import pages as pg
 from newsloom.plans import ingest as ing
+from newsloom.session import scratch_path
 from tests.oracle import assert_same
 
 CASES = [
@@ -205,3 +206,12 @@ def test_bodies_are_whole(spark):
     rows = spark.createDataFrame([(h,) for h in pages], "html string")
     got = rows.select("html", container_text("html", "div", "id", "article-body").alias("body")).collect()
     assert {r.html: r.body for r in got} == pages
+
+
+def test_pages_are_appended_once(spark, sf0001):
+    target, quarantine = scratch_path(spark, "append-test"), scratch_path(spark, "quarantine-test")
+    first = ing.ingest_news_day(spark, sf0001, target).count()
+    assert first > 0 and ing.ingest_news_day(spark, sf0001, target).count() == first
+    failed = ing.page_fetch_failures(spark, sf0001, quarantine).count()
+    assert ing.page_fetch_failures(spark, sf0001, quarantine).count() == failed
+    assert spark.read.parquet(quarantine).count() == failed

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from newsloom.operators.products import match_products, product_lists
 from newsloom.operators.scaling import minmax_scale
 from newsloom.operators.surface import surface_of
 from newsloom.operators.tfidf import tfidf_scores
@@ -47,3 +48,17 @@ def test_surface_example(spark):
                                "title string, term string")
     got = [r[0] for r in df.select(surface_of(F.col("title"), F.col("term"))).collect()]
     assert got == ["biotech", None]
+
+
+def test_large_catalogues_give_the_same_matches(spark):
+    """Made-up products, with repeated substrings, a short and an empty description."""
+    products = spark.createDataFrame(
+        [(1, "a", "A", "f", "banana bread"), (2, "b", "B", "f", "ban"), (3, "c", "C", "f", ""),
+         (4, "d", "D", "f", None), (5, "e", "E", "f", "an"), (6, "g", "G", "f", "bandana")],
+        "ord int, product_code string, product_name string, fund_code string, description string")
+    keywords = spark.createDataFrame([("an",), ("ban",), ("bread",), ("x",), ("banana breads",)], "keyword string")
+    small = match_products(keywords, products)
+    large = match_products(keywords, products, broadcast_rows=0)
+    assert sorted(map(tuple, large.collect())) == sorted(map(tuple, small.collect()))
+    lists = {r.keyword: [p.ord for p in r.products] for r in product_lists(large, top=3).collect()}
+    assert lists == {"an": [1, 2, 5], "ban": [1, 2, 6]}

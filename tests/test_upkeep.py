@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom.plans import upkeep as u
+from newsloom.session import scratch_path
 from newsloom.sources.tables import read_table
 from tests.oracle import assert_same
 
@@ -40,10 +41,11 @@ def test_repair_matches_python(spark, sf001):
         tt, ok2, c2 = _python_repair(r.title_terms)
         if ok1 and ok2:
             expected.add((r.section, r.article_id, r.stored_at, t, tt, c1 or c2))
-    got = {tuple(r) for r in u.repair_mojibake(spark, sf001).collect()}
+    rejects = scratch_path(spark, "rejects-test")
+    got = {tuple(r) for r in u.repair_mojibake(spark, sf001, rejects).collect()}
     assert got == expected
     assert any(r[-1] for r in got), "the table holds repairable titles"
-    dropped = u.mojibake_rejects(spark, sf001).count()
+    dropped = spark.read.parquet(rejects).count()
     assert dropped == len(rows) - len(expected) > 0
 
 
@@ -90,7 +92,6 @@ def test_snapshot_odd_text_round_trip(spark, tmp_path):
 
 def test_updates_reach_rows_far_from_the_day_of_their_key(spark):
     """Made-up rows: the key's date is 70 days from the day it is stored under."""
-    from newsloom.session import scratch_path
     from newsloom.sources.sinks import update_by_key
     target = scratch_path(spark, "far-key")
     rows = [("2401010001", "2024-03-11", 1), ("2401010001", "2024-01-01", 1), ("2401010002", "2024-01-02", 1)]
