@@ -9,8 +9,9 @@ the signature distance; links are then confirmed on the full shingle sets.
 
 Copies with equal sets are one node.  Each member of a bucket is first compared
 with one other, so a large group of copies costs one comparison per member.  Members
-of a bucket that then still lie in different groups form regions, whose sets are
-compared exactly and at once, as :mod:`newsloom.llm.metric_join` does.
+of a bucket that then still lie in different groups are compared by signature; near
+ones form regions, whose sets are compared exactly and at once, as
+:mod:`newsloom.llm.metric_join` does.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ POSITIONS = 64
 MOST_ERRORS = 25
 CHUNKS = np.array_split(np.arange(POSITIONS), MOST_ERRORS // 2 + 1)
 PACKED = [f"s{i}" for i in range(POSITIONS // 8)]
+#: Members of a larger bucket meet in pairs of blocks of about this size.
+BLOCK_ROWS = 10_000
 
 
 def _hash_functions(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,6 +115,60 @@ def errors(left: str, right: str) -> Column:
     return total
 
 
+def first_near(labels: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """For each signature the position of the first one that steps lead to, each between
+    two of different labels that differ in at most ``MOST_ERRORS`` positions."""
+    first, left = np.arange(len(labels)), np.arange(len(labels))
+    while len(left):
+        start, left = left[0], left[1:]
+        edge = [start]
+        while edge and len(left):
+            row = edge.pop()
+            near = labels[left] != labels[row]
+            near[near] = (signs[left[near]] != signs[row]).sum(axis=1) <= MOST_ERRORS
+            first[left[near]] = start
+            edge.extend(left[near])
+            left = left[~near]
+    return first
+
+
+def near_members(members: DataFrame) -> DataFrame:
+    """Links (a, b) that connect near signatures with different labels in each bucket, at
+    most one per row.  ``members`` has id, label, bucket, its size and the signature."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(table: pa.Table) -> pa.RecordBatch:
+            cell, ids, labels, *packed = (c.to_numpy() for c in table.columns)
+            signs = np.column_stack(packed).view(np.uint8)
+            ends = np.flatnonzero(np.diff(cell, append=cell[-1] + 1))
+            first = np.concatenate([a + first_near(labels[a:b], signs[a:b])
+                                    for a, b in zip([0, *ends[:-1] + 1], ends + 1)])
+            other = np.flatnonzero(first != np.arange(len(first)))
+            return pa.RecordBatch.from_arrays([pa.array(ids[other]), pa.array(ids[first[other]])], ["a", "b"])
+
+        kept = []
+        for batch in batches:
+            # The last cell of a batch may go on in the next one.
+            cell = batch.column("cell").to_numpy()
+            begins = np.flatnonzero(cell != cell[-1])
+            whole = int(begins[-1]) + 1 if len(begins) else 0
+            if kept and kept[-1].column("cell")[0].as_py() != cell[0]:
+                yield links(pa.Table.from_batches(kept))
+                kept = []
+            if whole:
+                yield links(pa.Table.from_batches([*kept, batch.slice(0, whole)]))
+                kept = []
+            kept.append(batch.slice(whole))
+        if kept:
+            yield links(pa.Table.from_batches(kept))
+
+    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
+    block = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    cells = (members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .withColumn("cell", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))))
+    return (cells.select("cell", "id", "label", *PACKED).repartition("cell").sortWithinPartitions("cell")
+            .mapInArrow(rows, "a long, b long"))
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of a stored table whose full shingle sets are alike by ``percent``
     or more."""
@@ -177,15 +234,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5,
     links = stage(confirm(stars, texts, size, percent), "confirmed")
     labels = components(links)
 
-    # What is left: members of one bucket that still have different labels.  Two texts
-    # that only share a bucket by chance have signatures too far apart.
+    # What is left: members of one bucket that still have different labels.  Most only share
+    # a passage or the bucket, by chance, and have signatures too far apart.
     named = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    mixed = (named.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y"),
-                                         F.min("id").alias("b")).filter("x < y").select("bucket", "b"))
-    pairs = stage(named.join(mixed, "bucket").filter("id != b")
-                  .groupBy(F.col("id").alias("a"), "b").agg(F.max("size").alias("size")), "mixed")
-    pairs = pairs.filter("size > 2").select("a", "b").union(
-        near(pairs.filter("size = 2").select("a", "b")).select("a", "b"))
+    mixed = (named.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y"))
+             .filter("x < y").select("bucket"))
+    pairs = near_members(named.join(mixed, "bucket").join(signs, "id"))
     sets = stage(with_sets(as_cells(components(pairs)), docs, id_col, size), "sets")
     links = links.union(join_cells(small_cells(sets, percent), percent))
     labels = components(links)

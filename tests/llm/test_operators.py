@@ -129,6 +129,32 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_texts_that_share_a_passage_are_not_compared_in_full(spark, monkeypatch):
+    passage, compared = words(100, 100), []
+    rows = [(i, f"{passage} {words(200 + i, 110)}") for i in range(80)]
+    as_cells = near_duplicates.as_cells
+
+    def counted(regions):
+        compared.append(regions.count())
+        return as_cells(regions)
+
+    monkeypatch.setattr(near_duplicates, "as_cells", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert all(r.kept for r in near_duplicates.near_duplicates(docs, size=4).collect())
+    assert compared == [0]
+
+
+@pytest.mark.parametrize("block_rows", [3, 10_000])
+def test_near_members_of_a_bucket_are_linked_across_blocks(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", block_rows)
+    # Signatures of ones and of zeros; the last two rows of each kind have the same label.
+    rows = [(i, min(i, 16) if i % 2 else min(i, 17) + 100, 7, 20, *[-(i % 2)] * 8) for i in range(20)]
+    schema = "id long, label long, bucket long, size long, " + ", ".join(f"{c} long" for c in near_duplicates.PACKED)
+    links = near_duplicates.near_members(spark.createDataFrame(rows, schema))
+    labels = near_duplicates.components(links).collect()
+    assert {r.id: r.label for r in labels} == {i: i % 2 for i in range(2, 20)}
+
+
 def test_text_counts_equal_brute_force(docs, texts):
     for row in host_quality.with_text_counts(docs.select("doc_id", "text")).collect():
         text = texts[row.doc_id] or ""
