@@ -9,9 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.session import stage
+
 # Tags whose words carry content.
 CONTENT_TAGS = ("NNG", "NNP", "VA", "VV+EC", "XSV+EP", "XSV+EF", "XSV+EC", "VV+ETM", "MAG",
                 "MAJ", "NP", "NNBC", "IC", "XR", "VA+EC", "SL")
@@ -22,6 +27,9 @@ PARTICLES = ("이", "가", "은", "는", "을", "를", "에", "에서", "으로"
 
 PARTICLE_TAG = "J"
 
+GROUP_ROWS = 5_000  # texts that are tagged at once
+_PART = pa.struct([("word", pa.string()), ("tag", pa.string())])
+
 
 def text_words(text: str | Column) -> Column:
     """The words of a text in order, without the marks at their ends."""
@@ -74,17 +82,34 @@ def tag_texts(docs: DataFrame, keys: Sequence[str], texts: Sequence[str], tags:
     """``keys`` and, under the name of each text column, its (word, tag) structs in order.
 
     ``keys`` name one row of ``docs``.  A null or empty text gives an empty array.
+    Rows are tagged in groups of about :data:`GROUP_ROWS`, each with a dictionary of its own
+    distinct words, so single words are never moved with their text's keys.
     """
-    fields = F.explode(F.array(*[F.struct(F.lit(i).alias("field"), text_words(c).alias("words"))
-                                 for i, c in enumerate(texts)])).alias("f")
-    words = (docs.select(*keys, fields)
-             .select(*keys, "f.field", F.posexplode_outer("f.words").alias("place", "token")))
-    split = split_tokens(words.select("token").filter("token is not null"), tags)
-    placed = F.struct("place", "tagged")
-    rows = words.join(split, "token", "left").groupBy(*keys).agg(*[
-        F.array_sort(F.collect_list(F.when((F.col("field") == i) & F.col("tagged").isNotNull(), placed)))
-        .alias(c) for i, c in enumerate(texts)])
-    return rows.select(*keys, *[F.flatten(F.col(c)["tagged"]).alias(c) for c in texts])
+    words = [F.coalesce(text_words(c), F.array().cast("array<string>")).alias(c) for c in texts]
+    rows = stage(docs.select(*keys, *words), "text-words")
+    groups = -(-max(rows.count(), 1) // GROUP_ROWS)
+    rows = rows.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(groups)))
+    tokens = rows.select(F.col("_group").alias("_of"),
+                         F.explode(F.array_distinct(F.concat(*texts))).alias("token")).distinct()
+    known = tokens.join(split_tokens(tokens, tags), "token")
+
+    def tagged(rows: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.combine_chunks()
+        columns = [rows.column(k) for k in keys]
+        for name in texts:
+            words = rows.column(name).combine_chunks()
+            at = pc.index_in(words.flatten(), value_set=known.column("token"))
+            parts = known.column("tagged").take(at).combine_chunks()
+            ends = np.append(0, np.cumsum(pc.list_value_length(parts).to_numpy()))
+            sizes = np.append(0, np.cumsum(pc.list_value_length(words).to_numpy()))
+            columns.append(pa.ListArray.from_arrays(pa.array(ends[sizes], pa.int32()),
+                                                     parts.flatten().cast(_PART)))
+        return pa.Table.from_arrays(columns, [*keys, *texts])
+
+    types = {f.name: f.dataType.simpleString() for f in docs.select(*keys).schema.fields}
+    schema = ", ".join([*[f"`{k}` {t}" for k, t in types.items()],
+                        *[f"`{c}` array<struct<word: string, tag: string>>" for c in texts]])
+    return rows.groupBy("_group").cogroup(known.groupBy("_of")).applyInArrow(tagged, schema)
 
 
 def _words(tagged: Column, wanted, stop: Column | None) -> Column:

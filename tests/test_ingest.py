@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom.functions.cleaning import clean_text
+from newsloom.operators import tagging
 from newsloom.operators.tagging import content_words, noun_words, tag_texts
 from newsloom.operators import pages as pg
 from newsloom.plans import ingest as ing
@@ -150,6 +151,17 @@ def test_words_are_split_by_the_dictionary(spark):
     assert all([tuple(t) for t in r.b] == [("ETF", "SL")] for r in rows.collect())
 
 
+@pytest.mark.parametrize("group_rows", [1, 2])
+def test_tags_are_the_same_in_small_groups(spark, monkeypatch, group_rows):
+    texts = ["여의도 여의도도 상승과", None, " ", "도 1,234 abc에서 ※", "상승", "여의도"]
+    whole = sorted(_tagged(spark, texts).collect())
+    monkeypatch.setattr(tagging, "GROUP_ROWS", group_rows)
+    assert sorted(_tagged(spark, texts).collect()) == whole
+    empty = spark.createDataFrame([(i, None, "") for i in range(4)], "id int, a string, b string")
+    tags = spark.createDataFrame(TAGS, "word string, tag string")
+    assert [(r.a, r.b) for r in tag_texts(empty, ["id"], ["a", "b"], tags).collect()] == [([], [])] * 4
+
+
 def test_content_words_and_nouns(spark):
     rows = _tagged(spark, ["삼성전자가 “반도체를” 빨리 늘린다 ETF이 1,234 뉴스 a"])
     stop = F.array(F.lit("뉴스"))
