@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import split_words
-from newsloom.operators.rows import distinct_rows
+from newsloom.operators.rows import FP, fits_broadcast, with_fingerprint
+from newsloom.session import stage
 from newsloom.sources.tables import ARTICLES, WORD_TAGS, read_table
 
+PART_ROWS = 10_000  # articles whose tokens one task counts
+BROADCAST_ROWS = 2_000_000  # tokens of new words that are looked up in memory
+
 
 def new_words(articles: DataFrame, tags: DataFrame, min_endings: int = 2) -> DataFrame:
     """Words that the dictionary lacks but the news uses with several endings.
@@ -18,14 +22,15 @@ def new_words(articles: DataFrame, tags: DataFrame, min_endings: int = 2) -> Dat
     so ``min_endings`` different ones are asked for.  Endings are split off once per
     distinct token, not per occurrence.
     """
-    rows = distinct_rows(articles.filter(F.col("body") != "blank"),
-                         keep=["section", "article_id", "news_day", "title", "body"])
-    used = (rows.select("section", "article_id", "news_day",
-                        F.explode(F.concat(split_words("title"), split_words("body"))).alias("token"))
-            .groupBy("section", "article_id", "token")
-            .agg(F.count("*").alias("n"), F.min("news_day").alias("day")))
+    # Parts of a bounded size hold all rows of an article, so tokens are counted where they lie.
+    rows = articles.filter(F.col("body") != "blank")
+    parts = -(-max(rows.count(), 1) // PART_ROWS)
+    key, tokens = ["section", "article_id"], F.concat(split_words("title"), split_words("body"))
+    used = (with_fingerprint(rows).select(*key, "news_day", "title", "body", *FP).repartition(parts, *key)
+            .dropDuplicates([*key, *FP]).select(*key, "news_day", F.explode(tokens).alias("token")))
     known = tags.select("word").distinct()
-    tokens = used.select("token").distinct().join(known, F.col("token") == F.col("word"), "left_anti")
+    tokens = (rows.select(F.explode(F.array_distinct(tokens)).alias("token")).distinct()
+              .join(known, F.col("token") == F.col("word"), "left_anti"))
     particles = tags.filter(F.col("tag").startswith("J")).select(F.col("word").alias("ending")).distinct()
     longest = particles.agg(F.coalesce(F.max(F.length("ending")), F.lit(0)).alias("longest"))
     # Every possible ending of a token, compared with the particles by equality.
@@ -38,9 +43,11 @@ def new_words(articles: DataFrame, tags: DataFrame, min_endings: int = 2) -> Dat
     split = split.filter(F.length("word") >= 2).join(known, "word", "left_anti")
     endings = (split.groupBy("word").agg(F.count_distinct("ending").alias("n_endings"))
                .filter(F.col("n_endings") >= min_endings))
-    found = used.join(split.join(endings, "word"), "token")
-    per_article = found.groupBy("word", "n_endings", "section", "article_id").agg(
-        F.sum("n").alias("n"), F.min("day").alias("day"))
+    found = stage(split.join(endings, "word").select("token", "word", "n_endings"), "new-words")
+    if fits_broadcast(found, BROADCAST_ROWS):
+        found = F.broadcast(found)
+    per_article = used.join(found, "token").groupBy(*key, "word", "n_endings").agg(
+        F.count("*").alias("n"), F.min("news_day").alias("day"))
     return per_article.groupBy("word", "n_endings").agg(
         F.sum("n").alias("n_occurrences"), F.count("*").alias("n_articles"), F.min("day").alias("first_day"))
 

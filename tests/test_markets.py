@@ -1,5 +1,7 @@
 """Price reactions and new dictionary words, against DuckDB."""
 
+import datetime as dt
+
 import pytest
 
 from newsloom.plans import dictionary, markets
@@ -32,3 +34,13 @@ def test_an_added_word_is_not_found_again(spark, sf0001):
     more = spark.createDataFrame([(r.word, "NNP") for r in found[::2]], "word string, tag string")
     again = {r.word for r in dictionary.new_words(articles, tags.select("word", "tag").union(more)).collect()}
     assert again and not again & {r.word for r in found[::2]}
+
+
+def test_new_words_count_every_version_of_an_article(spark, monkeypatch):
+    monkeypatch.setattr(dictionary, "PART_ROWS", 1)
+    rows = [("a", str(i), dt.date(2024, 3, 1 + i % 3), "반도체가", f"반도체를 반도체 {version}")
+            for i in range(6) for version in (0, 0, 1)]
+    articles = spark.createDataFrame(rows, "section string, article_id string, news_day date, title string, body string")
+    tags = spark.createDataFrame([("가", "JKS"), ("를", "JKO")], "word string, tag string")
+    found = [tuple(r) for r in dictionary.new_words(articles, tags).collect()]
+    assert found == [("반도체", 3, 36, 6, dt.date(2024, 3, 1))]
