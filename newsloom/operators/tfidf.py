@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.operators.scaling import COMPARE_PLACES
+from newsloom.session import stage
 
 
 def remove_stop_words(docs: DataFrame, tokens_col: str, stop: DataFrame,
@@ -72,14 +73,17 @@ def tfidf_scores(docs: DataFrame, group: Sequence[str], doc_col: str, tokens_col
     ``docs`` holds one row per document with its token array (possibly empty).
     ``k`` is an int, or a column name found in ``limits`` (one row per group).
     Terms in ``without`` (a column ``term``) don't count.  Returns (group..., term, score).
+
+    Documents and scores are stored: both are read several times, by this function and by
+    whoever ranks and scales the scores, and would be computed anew each time.
     """
     group = list(group)
+    docs = stage(docs.select(*group, doc_col, tokens_col), "term-documents")
+    n_docs = docs.groupBy(*group).agg(F.count(F.lit(1)).alias("N"))
     # Documents are spread by (group, document) once; the per-document term
     # counts and norms then stay inside their partitions, so no token-level
     # rows are shuffled for them.
-    docs = docs.repartition(*group, doc_col)
-    n_docs = docs.groupBy(*group).agg(F.count(F.lit(1)).alias("N"))
-    tf = term_counts(docs, group, doc_col, tokens_col)
+    tf = term_counts(docs.repartition(*group, doc_col), group, doc_col, tokens_col)
     if without is not None:
         tf = tf.join(without, "term", "left_anti")
     vocab = top_vocabulary(tf, group, k, limits).join(n_docs, group).select(
@@ -89,7 +93,7 @@ def tfidf_scores(docs: DataFrame, group: Sequence[str], doc_col: str, tokens_col
         *group, doc_col, "term", ((F.lit(1.0) + F.log(F.col("tf"))) * F.col("idf")).alias("w"))
     per_doc = Window.partitionBy(*group, doc_col)
     normed = weights.withColumn("w", F.col("w") / F.sqrt(F.sum(F.col("w") * F.col("w")).over(per_doc)))
-    return normed.groupBy(*group, "term").agg(F.sum("w").alias("score"))
+    return stage(normed.groupBy(*group, "term").agg(F.sum("w").alias("score")), "term-scores")
 
 
 def rank_terms(scores: DataFrame, group: Sequence[str], score_col: str = "score",

@@ -20,6 +20,7 @@ from newsloom.operators.surface import recover_surface
 from newsloom.operators.tfidf import rank_terms, remove_stop_words, tfidf_scores
 from newsloom.plans.articles import ESG_TERMS, FUND_TERM
 from newsloom.plans.companies import known_columns, with_run_dates
+from newsloom.session import stage
 from newsloom.sources.tables import ARTICLES, ESG_TERMS as ESG_TABLE, FUND_PRODUCTS, \
     WORD_TAGS, as_date, read_table, stop_list
 
@@ -100,9 +101,10 @@ def theme_keyword_lists(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DAT
     forms come from the title-matched articles.
     """
     rows = day_rows(read_table(spark, root, ARTICLES), run_date, last_run)
-    titled = (rows.filter(F.col("title").contains(FUND_TERM))
-              .withColumn("terms_rw", rewrite_substrings("title_terms", FUND_TITLE_REWRITES)))
-    docs = _docs(titled.filter(F.col("body_terms").contains(FUND_TERM)), spark, root, "terms_rw")
+    titled = stage(rows.filter(F.col("title").contains(FUND_TERM)).withColumns({
+        "terms_rw": rewrite_substrings("title_terms", FUND_TITLE_REWRITES),
+        "in_body": F.col("body_terms").contains(FUND_TERM)}).drop("body_terms"), "fund-articles")
+    docs = _docs(titled.filter("in_body"), spark, root, "terms_rw")
     scored = _scored_terms(docs, root, VOCABULARY, offset=0.05)
     surfaced = recover_surface(scored, titled, ["group_day"], terms_col="terms_rw")
     kw = surfaced.filter(F.col("surface") != F.lit(FUND_TERM.lower())).select(
@@ -145,7 +147,7 @@ def etf_theme_products(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE
 def trending_keywords(spark: SparkSession, root: str, themed: DataFrame, run_date, last_run=None
                       ) -> DataFrame:
     """Each data day's general headline keywords ranked 2 to 7, without those of ``themed``."""
-    rows = day_rows(read_table(spark, root, ARTICLES), run_date, last_run)
+    rows = stage(day_rows(read_table(spark, root, ARTICLES), run_date, last_run).drop("body_terms"), "headlines")
     scored = _scored_terms(_docs(rows, spark, root), root, VOCABULARY, offset=0.0)
     surfaced = recover_surface(scored, rows, ["group_day"])
     lo, hi = TRENDING_RANKS
@@ -172,10 +174,13 @@ def esg_keyword_lists(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE,
     rows = arts.filter(F.col("news_day").between(F.lit(first - dt.timedelta(days=7)),
                                                  F.lit(last - dt.timedelta(days=1))))
     rows = distinct_rows_with_id(rows, keep=known_columns(arts, "news_day", "title_terms", "body_terms"))
-    rows = with_run_dates(rows, first, last, 7).withColumn("group_day", F.date_sub("run_date", 7))
     rows = rows.filter(contains_any("body_terms", ESG_TERMS)).withColumn(
         "terms_rw", rewrite_substrings("title_terms", ESG_TITLE_REWRITES))
-    scored = _scored_terms(_docs(rows, spark, root, "terms_rw"), root, ESG_VOCABULARY, offset=0.05)
+    # Each article is looked at once, and only its tokens are repeated for the run dates.
+    docs = _docs(rows, spark, root, "terms_rw").select(*known_columns(arts, "news_day", "doc_id", "tokens"))
+    docs = with_run_dates(stage(docs, "esg-articles"), first, last, 7).withColumn(
+        "group_day", F.date_sub("run_date", 7))
+    scored = _scored_terms(docs, root, ESG_VOCABULARY, offset=0.05)
     allowed = read_table(spark, root, ESG_TABLE).select(F.col("word").alias("term")).distinct()
     kw = (scored.join(allowed, "term", "left_semi")
           .filter(F.col("term") != F.lit("esg"))

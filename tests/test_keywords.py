@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsloom.operators.products import match_products, product_lists
 from newsloom.operators.scaling import minmax_scale
 from newsloom.operators.surface import surface_of
-from newsloom.operators.tfidf import tfidf_scores
+from newsloom.operators.tfidf import rank_terms, tfidf_scores
 from newsloom.plans import keywords as k
 from tests.oracle import assert_same
 
@@ -62,3 +62,20 @@ def test_large_catalogues_give_the_same_matches(spark):
     assert sorted(map(tuple, large.collect())) == sorted(map(tuple, small.collect()))
     lists = {r.keyword: [p.ord for p in r.products] for r in product_lists(large, top=3).collect()}
     assert lists == {"an": [1, 2, 5], "ban": [1, 2, 6]}
+
+
+def test_documents_are_computed_once(spark):
+    """Ranking and scaling read the scores several times; the documents are not computed again."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame([("a", i, ["x", f"w{i % 3}"]) for i in range(12)],
+                                 "g string, doc_id long, tokens array<string>")
+    docs = docs.mapInArrow(counted, docs.schema)
+    scores = rank_terms(tfidf_scores(docs, ["g"], "doc_id", "tokens", 5), ["g"])
+    assert minmax_scale(scores, "score", ["g"], "scaled").count() == 4
+    assert seen.value == 12
