@@ -28,6 +28,7 @@ PARTICLES = ("이", "가", "은", "는", "을", "를", "에", "에서", "으로"
 PARTICLE_TAG = "J"
 
 GROUP_ROWS = 5_000  # texts that are tagged at once
+SMALL_GROUP_ROWS = 500  # or fewer, down to this, while cores are idle
 _PART = pa.struct([("word", pa.string()), ("tag", pa.string())])
 
 
@@ -82,12 +83,13 @@ def tag_texts(docs: DataFrame, keys: Sequence[str], texts: Sequence[str], tags:
     """``keys`` and, under the name of each text column, its (word, tag) structs in order.
 
     ``keys`` name one row of ``docs``.  A null or empty text gives an empty array.
-    Rows are tagged in groups of about :data:`GROUP_ROWS`, each with a dictionary of its own
+    Rows are tagged in groups of at most about :data:`GROUP_ROWS`, each with a dictionary of its own
     distinct words, so single words are never moved with their text's keys.
     """
     words = [F.coalesce(text_words(c), F.array().cast("array<string>")).alias(c) for c in texts]
     rows = stage(docs.select(*keys, *words), "text-words")
-    groups = -(-max(rows.count(), 1) // GROUP_ROWS)
+    count, cores = max(rows.count(), 1), docs.sparkSession.sparkContext.defaultParallelism
+    groups = max(-(-count // GROUP_ROWS), min(-(-count // SMALL_GROUP_ROWS), 2 * cores))
     rows = rows.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(groups)))
     tokens = rows.select(F.col("_group").alias("_of"),
                          F.explode(F.array_distinct(F.concat(*texts))).alias("token")).distinct()

@@ -63,7 +63,7 @@ def prepare_work_root(spark: SparkSession, root: str, work: str) -> None:
     target = table_path(work, ARTICLES)
     if read_if_exists(spark, target) is None:
         (read_table(spark, root, ARTICLES)
-         .withColumn(companies.AVAILABLE_FROM, F.lit(None).cast("date"))
+         .withColumn(companies.AVAILABLE_FROM, F.lit(None).cast("date")).hint("rebalance", "news_day")
          .write.partitionBy("news_day").parquet(target))
     for name in DIMENSIONS:
         if read_if_exists(spark, table_path(work, name)) is None:

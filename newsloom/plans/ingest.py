@@ -221,11 +221,12 @@ def ingest_articles(spark: SparkSession, root: str, section: str | None = None,
     """Article rows, shaped like the article table, from stored pages.
 
     Scores are left empty for the scoring job; ``stored_at`` is the article
-    page's fetch time.  Texts are cleaned once and stored, then tagged.
+    page's fetch time.  Fields are extracted once and stored, as numbering reads them twice;
+    texts are cleaned once and stored, then tagged.
     """
     pages = read_pages(spark, root, section, batch_day)
-    accepted = pg.assign_ids(pg.accepted_articles(pg.extract_articles(pages)))
-    rows = accepted.join(pg.reactions(pages), ["section", "url"], "left")
+    accepted = stage(pg.accepted_articles(pg.extract_articles(pages)).drop("html"), "accepted-pages")
+    rows = pg.assign_ids(accepted).join(pg.reactions(pages), ["section", "url"], "left")
     title = textfn.strip_title_tags(F.col("title"))
     cleaned = stage(rows.select(
         "page_id", "section", "article_id", "published_at", "origin_url", "fetched_at", "likes", "angry",
