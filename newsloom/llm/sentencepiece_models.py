@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
@@ -137,6 +138,34 @@ def parity(path: str, texts: Sequence[str]) -> list[int]:
     return [i for i, (a, b) in enumerate(zip(ours, theirs)) if a.ids != b]
 
 
+@functools.lru_cache(maxsize=2)
+def piece_bytes(path: str) -> pa.Array:
+    """What each token id of a model file stands for in a text, as UTF-8 bytes."""
+    tokenizer = load(path)[0]
+    pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
+    return pa.array([bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p)
+                     else p.replace(MARK, " ").encode() for p in pieces], pa.large_binary())
+
+
+def restored(path: str, texts: pa.Array, ids: pa.ListArray) -> np.ndarray:
+    """Whether each list of token ids decodes to its very text.
+
+    Pieces that put together give the text need no decoder; the library decodes all others.
+    """
+    tokenizer, fast = load(path)
+    joined = pc.binary_join(pa.LargeListArray.from_arrays(ids.offsets.cast(pa.int64()),
+                                                          piece_bytes(path).take(ids.values)),
+                            pa.scalar(b"", pa.large_binary()))
+    # The decoder takes off the space that such models put before a text.
+    wanted = pc.binary_join_element_wise(pa.scalar(b" ", pa.large_binary()), texts.cast(pa.large_binary()),
+                                         pa.scalar(b"", pa.large_binary()))
+    same = pc.equal(joined, wanted).to_numpy(zero_copy_only=False) if fast else np.zeros(len(ids), bool)
+    rest = np.flatnonzero(~same)
+    back = tokenizer.decode_batch(ids.take(pa.array(rest)).to_pylist(), skip_special_tokens=False)
+    same[rest] = [texts[i].as_py() == text for i, text in zip(rest.tolist(), back)]
+    return same
+
+
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """Each document's token ids and whether they decode to its very text.
 
@@ -148,15 +177,12 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
         tokenizer, fast = load(path)
         for batch in batches:
             for part, texts in text_slices(batch, most=SLICE_BYTES // 8):
-                plain = texts.to_pylist()
                 ids = fast(texts) if fast else [
-                    np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(plain)]
-                back = tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
+                    np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts.to_pylist())]
                 cuts = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-                flat = pa.array(np.concatenate(ids).astype(np.int32))
+                lists = pa.ListArray.from_arrays(cuts, pa.array(np.concatenate(ids).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.ListArray.from_arrays(cuts, flat),
-                     pa.array(np.diff(cuts)), pa.array([a == b for a, b in zip(plain, back)])],
+                    [part.column("doc_id"), lists, pa.array(np.diff(cuts)), pa.array(restored(path, texts, lists))],
                     ["doc_id", "token_ids", "n_tokens", "restored"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -54,6 +54,24 @@ def test_encoding_equals_the_library(texts):
     assert [g.tolist() for g in got] == [whole.encode(t, add_special_tokens=False).ids for t in plain]
 
 
+def test_texts_are_restored_as_the_library_decodes_them():
+    path = tokenizer_file("piece_bpe_32k.model")
+    # Made up for the test: spaces, marks and characters that a model may change or spell in bytes.
+    odd = pa.array(["", " a", "a  b ", "▁a b", "<0x0A>", "é\x00 z\t", "\ufffd"], pa.large_string())
+    plain = pa.array(["two words", "one line\nand more 😀"], pa.large_string())
+    tokenizer = sentencepiece_models.load(path)[0]
+
+    def lists(texts):
+        return pa.array([e.ids for e in tokenizer.encode_batch_fast(texts.to_pylist())], pa.list_(pa.int32()))
+
+    decoded = tokenizer.decode_batch(lists(odd).to_pylist(), skip_special_tokens=False)
+    assert sentencepiece_models.restored(path, odd, lists(odd)).tolist() == [
+        a == b for a, b in zip(odd.to_pylist(), decoded)]
+    # Other ids than the text's own are noticed.
+    assert sentencepiece_models.restored(path, plain, lists(plain)).tolist() == [True, True]
+    assert sentencepiece_models.restored(path, plain, lists(plain[::-1])).tolist() == [False, False]
+
+
 def test_sentencepiece_parity_and_round_trip(docs, texts):
     path = tokenizer_file("piece_bpe_32k.model")
     assert sentencepiece_models.parity(path, [t or "" for t in texts]) == []
