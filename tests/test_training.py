@@ -35,6 +35,13 @@ def test_a_large_day_is_trained_on_more_cores(spark, monkeypatch):
     assert tr.training_partitions(docs.limit(0)) == 1
 
 
+def test_no_core_is_idle_on_a_day_of_several_hundred_thousand_tokens(spark, monkeypatch):
+    monkeypatch.setattr(tr, "PARTITIONS", 1)
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.range(60 * cores).select(F.array_repeat(F.lit("a"), 1_000).alias("tokens"))
+    assert tr.training_partitions(docs) == cores
+
+
 def test_vectors_reflect_shared_contexts(spark):
     # Made-up corpus: words of one group always appear together.
     rng = random.Random(3)
