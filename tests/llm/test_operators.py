@@ -14,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from newsloom.llm import (host_quality, language, licence_texts, licences, near_duplicates, neighbours,
-                          packing, sentencepiece_models, sharding, token_files, toxicity)
+                          packing, sentencepiece_models, sharding, token_files, tokens, toxicity)
 from newsloom.llm.tokens import byte_level_encoder, tokenizer_file
 from newsloom.session import scratch_path
 
@@ -54,6 +54,37 @@ def test_encoding_equals_the_library(texts):
     assert [g.tolist() for g in got] == [whole.encode(t, add_special_tokens=False).ids for t in plain]
 
 
+def test_encoding_mixed_characters_equals_the_library():
+    path, rng = tokenizer_file("byte_bpe_50k.json"), random.Random(5)
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    # Made up for the test: letters, digits, marks and white space of several kinds in any order.
+    signs = [*"abSTlé ȟ×÷ªµß²½09'’.,!?<|>_~-\"\n\n   ", "\t", "\r", "\x00", "\x1c", "\x7f", "\xa0", "\u3000",
+             "한", "日", "ё", "🙂", "the", " of", " and", "'s", "<|endoftext|>"]
+    mixed = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(5_000)]
+    for texts in (mixed, ["", ""], ["한 日"], ["a"]):
+        got = byte_level_encoder(path)(pa.array(texts, pa.large_string()))
+        assert [g.tolist() for g in got] == [
+            e.ids for e in whole.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def test_new_plain_words_are_not_encoded_one_by_one(monkeypatch):
+    encode, single = byte_level_encoder(tokenizer_file("byte_bpe_50k.json")), []
+    lookup = encode._lookup
+    monkeypatch.setattr(encode, "_lookup", lambda pieces: single.extend(pieces) or lookup(pieces))
+    encode(pa.array([words(77, 500) + ", 1990.\nEnd! it's"], pa.large_string()))
+    assert single == [" it's"]
+
+
+def test_empty_texts_keep_their_place_among_remembered_words(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_WORDS", 0)
+    path = tokenizer_file("byte_bpe_50k.json")
+    encode, whole = byte_level_encoder.__wrapped__(path), Tokenizer.from_file(path)
+    for texts in (["", "한 日"], ["", "日 한", "é’ ё"]):
+        got = encode(pa.array(texts, pa.large_string()))
+        assert [g.tolist() for g in got] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_texts_are_restored_as_the_library_decodes_them():
     path = tokenizer_file("piece_bpe_32k.model")
     # Made up for the test: spaces, marks and characters that a model may change or spell in bytes.
