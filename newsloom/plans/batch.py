@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.plans import companies, company_news, ingest, scoring, themes
-from newsloom.session import materialize, scratch_path
+from newsloom.session import materialize, scratch_path, stage
 from newsloom.sources.sinks import insert_new, read_if_exists
 from newsloom.sources.tables import (ARTICLES, COMPANIES, ESG_TERMS, FUND_PRODUCTS, PAGES,
                                      SEED_LEXICON, STOP_WORDS, WORD_TAGS, WORD_VECTORS, as_date,
@@ -114,7 +114,7 @@ def _score(spark, root, work, first, last) -> Counts:
     known = companies.with_run_dates(articles, first, last, 1).drop("run_date")
     day = dt.timedelta(days=1)
     scores = scoring.score_days(known, vectors, lexicon, first - day, last - day)
-    res = scoring.publish_scores(spark, scores.withColumnRenamed("day", "news_day"),
+    res = scoring.publish_scores(spark, stage(scores.withColumnRenamed("day", "news_day"), "scores"),
                                  table_path(work, ARTICLES), os.path.join(work, "snapshots"),
                                  ["news_day", "section", "article_id"])
     yield "news_articles", res["matched"], res["unmatched"]
